@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from .plans import cohort as C
 from .plans import exposure as X
 from .plans import funnels as R
+from .plans import histograms as G
 from .plans import history as H
+from .plans import monitoring as M
+from .sources import events as E
+from .sources import responses as S
 from .study import Study
 
 
@@ -142,3 +146,143 @@ def download_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def exposure_table(spark: SparkSession, root: str) -> DataFrame:
     return Study(spark, root).exposures()
+
+
+# -- histograms ------------------------------------------------------------------
+def _histogram(spark: SparkSession, root: str, kind: str, population: str,
+               grain: str) -> DataFrame:
+    s = Study(spark, root)
+    ev = X.window_events(s.events(), s.eligible(), s.cfg, dedupe=False)
+    return G.event_histogram(ev, kind, population, grain)
+
+
+def views_per_hour_by_visitor(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "view", "visitor", "hour")
+
+
+def views_per_minute_by_visitor(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "view", "visitor", "minute")
+
+
+def views_per_second_by_visitor(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "view", "visitor", "second")
+
+
+def downloads_per_hour_by_visitor(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "download", "visitor", "hour")
+
+
+def downloads_per_second_by_visitor(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "download", "visitor", "second")
+
+
+def downloads_per_hour_by_item(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "download", "item", "hour")
+
+
+def downloads_per_minute_by_item(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "download", "item", "minute")
+
+
+def downloads_per_second_by_item(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "download", "item", "second")
+
+
+def views_per_hour_by_account(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "view", "account", "hour")
+
+
+def views_per_second_by_account(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "view", "account", "second")
+
+
+def downloads_per_hour_by_account(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "download", "account", "hour")
+
+
+def downloads_per_second_by_account(spark: SparkSession, root: str) -> DataFrame:
+    return _histogram(spark, root, "download", "account", "second")
+
+
+def hourly_views_gap_filled(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    ev = X.window_events(s.events(), s.eligible(), s.cfg, dedupe=False)
+    return G.fill_gaps(ev, "view", "visitor", "hour")
+
+
+def first_bucket_windows(spark: SparkSession, root: str) -> DataFrame:
+    return G.first_bucket_windows(views_per_hour_by_visitor(spark, root))
+
+
+def active_bucket_windows(spark: SparkSession, root: str) -> DataFrame:
+    return G.active_bucket_windows(downloads_per_hour_by_item(spark, root))
+
+
+def first_view_minute_drill_down(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    ev = X.window_events(s.events(), s.eligible(), s.cfg, dedupe=False)
+    windows = G.first_bucket_windows(G.event_histogram(ev, "view", "visitor", "hour"))
+    return G.drill_down(ev, windows, "view", "visitor", "hour", "minute")
+
+
+# -- stored search replies ----------------------------------------------------------
+def flatten_participant_responses(spark: SparkSession, root: str) -> DataFrame:
+    return S.flatten_participant_responses(Study(spark, root).tables.search_responses)
+
+
+def flatten_item_responses(spark: SparkSession, root: str) -> DataFrame:
+    return S.flatten_item_responses(Study(spark, root).tables.search_responses)
+
+
+def flatten_crosswalk_responses(spark: SparkSession, root: str) -> DataFrame:
+    return S.flatten_crosswalk_responses(Study(spark, root).tables.search_responses)
+
+
+def response_validation(spark: SparkSession, root: str) -> DataFrame:
+    return S.response_validation(Study(spark, root).tables.search_responses)
+
+
+# -- event ingest and monitoring ------------------------------------------------------
+def event_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean event table (partitioned by event date) and the
+    quarantined rows; both writes replace an earlier attempt, so a rerun
+    after a stop gives the same tables."""
+    s = Study(spark, root)
+    raw = s.tables.page_events
+    s.write_table("event_quarantine", E.quarantined_events(raw, s.cfg.event_kinds))
+    return s.write_table("clean_events", E.clean_events(raw, s.cfg.event_kinds),
+                         partition_by=["event_date"])
+
+
+def event_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    return E.quarantined_events(s.tables.page_events, s.cfg.event_kinds)
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return M.late_arrivals(Study(spark, root).tables.page_events)
+
+
+def automated_reader_report(spark: SparkSession, root: str) -> DataFrame:
+    return M.automated_reader_report(Study(spark, root).tables.page_events)
+
+
+def top_readers_per_item(spark: SparkSession, root: str) -> DataFrame:
+    return M.top_readers_per_item(Study(spark, root).tables.page_events)
+
+
+def approx_readers_per_item_day(spark: SparkSession, root: str) -> DataFrame:
+    return M.readers_per_item_day(Study(spark, root).tables.page_events)
+
+
+def item_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return M.item_daily_summary(Study(spark, root).in_window())
+
+
+def log_double_writes(spark: SparkSession, root: str) -> DataFrame:
+    return M.log_double_writes(Study(spark, root).tables.preprint_log)
+
+
+def log_payload_check(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    return M.log_payload_check(s.tables.preprint_log, s.cfg)

@@ -2,7 +2,7 @@
 -- changed more than once (counts NULL when an item has none of that action).
 SELECT * FROM (
   SELECT id AS log_id, preprint_id, created AS log_date, action AS log_action,
-         CASE WHEN json_valid(params) AND json_type(params) = 'OBJECT'
+         CASE WHEN COALESCE(CASE WHEN json_valid(params) THEN json_type(params) = 'OBJECT' END, FALSE)
               THEN params->>'value' END AS log_value,
          NULLIF(count(*) FILTER (WHERE action = 'has_data_links_updated')
                 OVER (PARTITION BY preprint_id), 0) AS num_data_updates,

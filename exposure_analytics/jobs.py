@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from .plans import cohort as C
 from .plans import exposure as X
+from .plans import features as P
 from .plans import funnels as R
 from .plans import histograms as G
 from .plans import history as H
 from .plans import monitoring as M
+from .sources import csv_io as IO
 from .sources import events as E
 from .sources import responses as S
 from .study import Study
@@ -286,3 +288,47 @@ def log_double_writes(spark: SparkSession, root: str) -> DataFrame:
 def log_payload_check(spark: SparkSession, root: str) -> DataFrame:
     s = Study(spark, root)
     return M.log_payload_check(s.tables.preprint_log, s.cfg)
+
+
+# -- modelling table and reports --------------------------------------------------------
+def model_frame(spark: SparkSession, root: str) -> DataFrame:
+    return Study(spark, root).model_frame()
+
+
+def single_viewer_frame(spark: SparkSession, root: str) -> DataFrame:
+    return Study(spark, root).single_viewers().select(*P.SINGLE_COLUMNS)
+
+
+def engagement_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return P.engagement(Study(spark, root).exposures())
+
+
+def conversion_by_cell(spark: SparkSession, root: str) -> DataFrame:
+    return P.conversion_by_cell(Study(spark, root).model_frame())
+
+
+def arm_balance(spark: SparkSession, root: str) -> DataFrame:
+    return P.arm_balance(Study(spark, root).model_frame())
+
+
+def provider_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return P.provider_conversion(Study(spark, root).model_frame())
+
+
+def approx_time_to_download(spark: SparkSession, root: str) -> DataFrame:
+    return P.time_to_download(Study(spark, root).exposures())
+
+
+# -- CSV exports ---------------------------------------------------------------------------
+def analysis_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the analysis table as headed CSV and read it back."""
+    s = Study(spark, root)
+    return IO.round_trip(spark, s.exposures(), s.path("analysis_table_csv"))
+
+
+def cohort_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Export the cohort extract's text columns as CSV and read them back."""
+    s = Study(spark, root)
+    cols = ["guid", "pp_num", "log_id", "has_data_links", "data_links", "why_no_data",
+            "log_value"]
+    return IO.round_trip(spark, s.cohort().select(*cols), s.path("cohort_csv"))

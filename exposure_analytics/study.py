@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .config import DEFAULT, StudyConfig
 from .plans import cohort as C
 from .plans import exposure as X
+from .plans import features as P
 from .plans import history as H
 from .session import new_run_dir, prepare
 from .sources.tables import Tables
@@ -93,3 +94,10 @@ class Study:
         return self.write_table("exposure_table", X.exposure_table(
             self.events(), self.eligible(), self.contributor_pairs(), self.versions(),
             self.cfg))
+
+    # -- modelling ---------------------------------------------------------------
+    def model_frame(self) -> DataFrame:
+        return P.model_frame(self.exposures(), self.cohort())
+
+    def single_viewers(self) -> DataFrame:
+        return P.single_viewer_frame(self.model_frame())

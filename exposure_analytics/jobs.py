@@ -7,6 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .models import checks as K
+from .models import glm
+from .models import multilevel as ML
+from .models import suite as Q
+from .models.design import BLINDED_TERMS, FIXED_TERMS, ModelSpec
 from .plans import cohort as C
 from .plans import exposure as X
 from .plans import features as P
@@ -332,3 +337,87 @@ def cohort_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     cols = ["guid", "pp_num", "log_id", "has_data_links", "data_links", "why_no_data",
             "log_value"]
     return IO.round_trip(spark, s.cohort().select(*cols), s.path("cohort_csv"))
+
+
+# -- conversion models -------------------------------------------------------------------------
+def _fixed(spark: SparkSession, root: str, priors=None):
+    s = Study(spark, root)
+    return glm.fit(s.single_viewers(), ModelSpec("logistic"), priors)
+
+
+def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
+    return glm.summary(spark, _fixed(spark, root))
+
+
+def prior_penalized_fit(spark: SparkSession, root: str) -> DataFrame:
+    return glm.summary(spark, _fixed(spark, root, glm.STUDY_PRIORS))
+
+
+def odds_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return glm.odds_ratios(logistic_fit(spark, root))
+
+
+def adjusted_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return glm.adjusted_predictions(spark, _fixed(spark, root))
+
+
+def coefficient_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return glm.coefficient_correlations(spark, _fixed(spark, root))
+
+
+def _multilevel(spark: SparkSession, root: str, name: str, factors, population="single"):
+    s = Study(spark, root)
+    frame = s.single_viewers() if population == "single" else s.model_frame()
+    terms = tuple(FIXED_TERMS) if population == "single" else tuple(BLINDED_TERMS)
+    return ML.summary(spark, ML.fit(spark, frame, ModelSpec(name, terms, factors)))
+
+
+def random_intercept_fit(spark: SparkSession, root: str) -> DataFrame:
+    return _multilevel(spark, root, "random_intercept", (Q.ITEM,))
+
+
+def nested_intercepts_fit(spark: SparkSession, root: str) -> DataFrame:
+    return _multilevel(spark, root, "nested_intercepts", (Q.ITEM, Q.PROVIDER))
+
+
+def crossed_intercepts_fit(spark: SparkSession, root: str) -> DataFrame:
+    """All exposures (participants may see several items), so prior
+    downloads, centred only for single viewers, are not a term."""
+    return _multilevel(spark, root, "crossed_intercepts", (Q.ITEM, Q.PARTICIPANT), "all")
+
+
+def random_slopes_fit(spark: SparkSession, root: str) -> DataFrame:
+    return _multilevel(spark, root, "random_slopes", (Q.ITEM_ARM, Q.PROVIDER))
+
+
+def waic(spark: SparkSession, root: str) -> DataFrame:
+    """WAIC of the fixed-effects, random-intercept and nested models on the
+    single viewers (the same rows, so the values are comparable)."""
+    s = Study(spark, root)
+    frame = s.single_viewers()
+    fits = [("logistic", glm.fit(frame, ModelSpec("logistic"))),
+            ("random_intercept", ML.fit(spark, frame, ModelSpec("ri", factors=(Q.ITEM,)))),
+            ("nested_intercepts", ML.fit(spark, frame,
+                                         ModelSpec("ni", factors=(Q.ITEM, Q.PROVIDER))))]
+    out = None
+    for name, fit in fits:
+        part = K.waic(spark, fit, frame, name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def predictive_check(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    frame = s.single_viewers()
+    fit = ML.fit(spark, frame, ModelSpec("ri", factors=(Q.ITEM,)))
+    return K.predictive_check(spark, fit, frame, "random_intercept")
+
+
+def blinded_analysis_table(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    return s.write_table("blinded_analysis_table", Q.blinded_table(s.exposures(), s.cohort()))
+
+
+def model_suite(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    return Q.run_suite(spark, s.exposures(), s.cohort())

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +20,41 @@ SESSION_SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    The steps that run Python on the executors (model passes, draws) refer
+    to functions of this package, so a zip of it is added to the context
+    once, the way ``spark-submit --py-files`` would ship it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="exposure-analytics-code-"),
+                          "exposure_analytics.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    arc = os.path.join("exposure_analytics",
+                                       os.path.relpath(full, package_dir))
+                    zf.write(full, arc)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs depend on to an existing session."""
+    """Apply the settings the jobs depend on to an existing session and ship
+    the package to the executors."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 

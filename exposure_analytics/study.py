@@ -38,6 +38,10 @@ class Study:
         if name in self._written:
             return self._written[name]
         path = f"{self.out_dir}/{name}"
+        if partition_by:
+            # let adaptive execution size the write tasks per partition value:
+            # few files per date, and a busy date is split over several tasks
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -253,11 +253,15 @@ def download_timeline(window_downloads: DataFrame, first_views: DataFrame) -> Da
 
 def exposure_table(events: DataFrame, eligible: DataFrame, contributor_pairs: DataFrame,
                    versions: DataFrame, cfg: StudyConfig = DEFAULT,
-                   crosswalk: DataFrame | None = None) -> DataFrame:
+                   crosswalk: DataFrame | None = None,
+                   materialize=None) -> DataFrame:
     """The analysis table: one row per item, participant and first arm.
 
     ``crosswalk`` may be given to use one shared account-visitor mapping (or
     one built from stored replies); by default it is built from ``events``.
+    ``materialize`` (a function DataFrame -> DataFrame, such as writing a
+    stage table and reading it back) is applied to the first exposures,
+    which three later steps read; without it Spark recomputes them for each.
     """
     if crosswalk is None:
         crosswalk = identity_crosswalk(events, cfg)
@@ -266,6 +270,8 @@ def exposure_table(events: DataFrame, eligible: DataFrame, contributor_pairs: Da
     pairs = conversion_pairs(touches, carry=("date_published",))
     retained = retained_exposures(pairs, contributor_pairs, cfg.deny_participants)
     firsts = first_exposure(retained)
+    if materialize is not None:
+        firsts = materialize(firsts)
     stated = state_at_exposure(firsts.select("item_id", "participant_id", "arm", "first_view"),
                                versions)
     downloads = in_window.filter(F.col("kind") == "download")

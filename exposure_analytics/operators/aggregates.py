@@ -30,15 +30,11 @@ def group_count(df: DataFrame, keys: list[str], name: str = "count") -> DataFram
 
 def percent_of_total(df: DataFrame, n: str, name: str = "percent",
                      digits: int = 2) -> DataFrame:
-    """``100 * n / sum(n)`` rounded half-even.
-
-    The total is a one-row aggregate joined back by broadcast, so no
-    unpartitioned window pulls the rows into one task.
-    """
-    total = df.agg(F.sum(n).alias("_total"))
-    return (df.crossJoin(F.broadcast(total))
-            .withColumn(name, F.bround(F.lit(100.0) * F.col(n) / F.col("_total"), digits))
-            .drop("_total"))
+    """``100 * n / sum(n)`` rounded half-even.  The total is one number,
+    computed first and used as a literal, so no window or join gathers rows
+    into one task."""
+    total = df.agg(F.sum(n)).collect()[0][0] or 0
+    return df.withColumn(name, F.bround(F.lit(100.0) * F.col(n) / F.lit(float(total)), digits))
 
 
 def engagement_distribution(df: DataFrame, unit: str = "participant_id") -> DataFrame:
@@ -49,18 +45,24 @@ def engagement_distribution(df: DataFrame, unit: str = "participant_id") -> Data
 
 
 def single_exposure_units(df: DataFrame, unit: str = "participant_id") -> DataFrame:
-    """Rows of units that occur exactly once."""
-    return (df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(unit)))
-            .filter(F.col("_n") == 1).drop("_n"))
+    """Rows of units that occur exactly once.
+
+    Counted with a partial-then-final aggregate and applied as a semi join,
+    so a unit with a huge number of rows (an automated reader) is combined
+    before the shuffle and never buffered whole in one task.
+    """
+    once = (df.groupBy(unit).agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") == 1).select(unit))
+    return df.join(once, on=unit, how="left_semi")
 
 
 def scale_center(df: DataFrame, col: str, name: str, divisor: float = 100.0) -> DataFrame:
     """``col / divisor`` minus its mean over ``df`` (not a z-score).  The mean
-    is a one-row aggregate joined by broadcast."""
+    is one number, computed first and used as a literal."""
     scaled = F.col(col) / F.lit(divisor)
-    mean = df.agg(F.avg(scaled).alias("_mean"))
-    return (df.crossJoin(F.broadcast(mean))
-            .withColumn(name, scaled - F.col("_mean")).drop("_mean"))
+    mean = df.agg(F.avg(scaled)).collect()[0][0]
+    return df.withColumn(name, scaled - F.lit(float(mean) if mean is not None else None)
+                         .cast("double"))
 
 
 def top_terms(df: DataFrame, parents: list[str], field: str, size: int,

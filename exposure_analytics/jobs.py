@@ -320,6 +320,11 @@ def provider_conversion(spark: SparkSession, root: str) -> DataFrame:
     return P.provider_conversion(Study(spark, root).model_frame())
 
 
+def conversion_by_exposure_day(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    return P.conversion_by_exposure_day(s.exposures(), s.cfg.horizon_days)
+
+
 def approx_time_to_download(spark: SparkSession, root: str) -> DataFrame:
     return P.time_to_download(Study(spark, root).exposures())
 

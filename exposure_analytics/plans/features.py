@@ -108,3 +108,16 @@ def time_to_download(exposures: DataFrame, quantiles=(0.5, 0.9, 0.99),
     pairs = F.transform("_v", lambda v, i: F.struct(qs[i].alias("q"), v.alias("value")))
     return (agg.select("arm", F.explode(pairs).alias("_p"), "rows")
             .select("arm", F.col("_p.q").alias("q"), F.col("_p.value").alias("value"), "rows"))
+
+
+def conversion_by_exposure_day(exposures: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Conversion by the observation day of the first view and by arm, to see
+    whether the display effect changes as an item ages."""
+    elapsed = F.unix_micros("first_view") - F.unix_micros("date_published")
+    day = F.least(F.floor(elapsed / F.lit(86_400_000_000)), F.lit(horizon_days - 1)).cast("int")
+    return (exposures.groupBy(day.alias("day"), "arm").agg(
+        F.count(F.lit(1)).alias("exposures"),
+        F.sum("converted").cast("bigint").alias("conversions"),
+        F.count_distinct("guid").alias("items"))
+        .select("day", "arm", "exposures", "conversions",
+                (F.col("conversions") / F.col("exposures")).alias("rate"), "items"))

@@ -12,8 +12,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import encode_factor
-from ..plans.features import STATEMENT_LEVELS
 
 # Each fixed term as a column of the modelling table (built lazily, since
 # column expressions need an active session).
@@ -78,7 +76,3 @@ def cells(frame: DataFrame, spec: ModelSpec) -> DataFrame:
     group_cols = [f"g{k}" for k in range(len(spec.factors))] + [f"x{j}" for j in range(len(spec.terms))]
     return base.groupBy(*group_cols).agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("_y").alias("s"))
-
-
-def statement_code(col: str | Column) -> Column:
-    return encode_factor(col, STATEMENT_LEVELS)

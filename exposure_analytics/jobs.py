@@ -290,6 +290,10 @@ def log_double_writes(spark: SparkSession, root: str) -> DataFrame:
     return M.log_double_writes(Study(spark, root).tables.preprint_log)
 
 
+def log_double_write_rows(spark: SparkSession, root: str) -> DataFrame:
+    return M.log_double_write_rows(Study(spark, root).tables.preprint_log)
+
+
 def log_payload_check(spark: SparkSession, root: str) -> DataFrame:
     s = Study(spark, root)
     return M.log_payload_check(s.tables.preprint_log, s.cfg)
@@ -395,6 +399,14 @@ def random_slopes_fit(spark: SparkSession, root: str) -> DataFrame:
     return _multilevel(spark, root, "random_slopes", (Q.ITEM_ARM, Q.PROVIDER))
 
 
+def provider_interaction_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Correlated item intercepts and arm slopes, plus provider intercepts
+    with per-provider arm, statement and arm-by-statement effects, over the
+    single viewers: does the display effect differ between hosting
+    services?"""
+    return _multilevel(spark, root, "provider_interaction", (Q.ITEM_ARM, Q.PROVIDER_CELLS))
+
+
 def waic(spark: SparkSession, root: str) -> DataFrame:
     """WAIC of the fixed-effects, random-intercept and nested models on the
     single viewers (the same rows, so the values are comparable)."""

@@ -106,3 +106,66 @@ def test_predictive_check_independent_of_partitions(spark, data):
     a = K.predictive_check(spark, fit, df.repartition(3), "m", draws=20).orderBy("draw").collect()
     b = K.predictive_check(spark, fit, df.repartition(7), "m", draws=20).orderBy("draw").collect()
     assert [r.replicated_conversions for r in a] == [r.replicated_conversions for r in b]
+
+
+
+def dense_laplace(pdf, beta, sd):
+    """Laplace approximation of the random-intercept marginal log likelihood,
+    each item's mode found by Newton steps on dense arrays."""
+    x = np.column_stack([np.ones(len(pdf)), pdf.has_doi_code, pdf.arm_code, pdf.statement_code,
+                         pdf.arm_code * pdf.statement_code, pdf.downloads_c]).astype(float)
+    y = pdf.converted.to_numpy(float)
+    g = pd.factorize(pdf.guid)[0]
+    m = g.max() + 1
+    off, u = x @ beta, np.zeros(m)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-(off + u[g])))
+        h = np.bincount(g, p * (1 - p), m) + 1 / sd ** 2
+        u = u + (np.bincount(g, y - p, m) - u / sd ** 2) / h
+    eta = off + u[g]
+    return (np.sum(y * eta - np.logaddexp(0, eta)) - np.sum(u ** 2) / (2 * sd ** 2)
+            - m * np.log(sd) - 0.5 * np.sum(np.log(h)))
+
+
+def dense_profile(pdf, sd):
+    """Maximum over the fixed effects of the dense Laplace likelihood at a
+    given group standard deviation (Newton with finite differences)."""
+    b, e, eye = np.zeros(6), 1e-5, np.eye(6)
+    f = lambda v: dense_laplace(pdf, v, sd)
+    for _ in range(30):
+        grad = np.array([(f(b + e * eye[i]) - f(b - e * eye[i])) / (2 * e) for i in range(6)])
+        hess = np.array([[(f(b + e * eye[i] + e * eye[j]) - f(b + e * eye[i] - e * eye[j])
+                           - f(b - e * eye[i] + e * eye[j]) + f(b - e * eye[i] - e * eye[j]))
+                          / (4 * e * e) for j in range(6)] for i in range(6)])
+        step = np.linalg.solve(hess, grad)
+        b = b - step
+        if np.max(np.abs(step)) < 1e-9:
+            break
+    return f(b), b
+
+
+def test_random_intercept_maximises_the_laplace_likelihood(spark):
+    """No item effect in the data: the fitted standard deviation is the
+    maximiser of the dense Laplace profile, not a point on the way down."""
+    df, pdf = simulated(spark, items=30, per_item=100, sd_item=0.0, seed=11)
+    fit = ML.fit(spark, df, ModelSpec("ri", factors=(Factor("guid"),)))
+    sd = float(np.sqrt(fit.sigmas[0][0, 0]))
+    assert fit.converged and fit.iterations < 25
+    at_fit, beta = dense_profile(pdf, sd)
+    assert at_fit >= dense_profile(pdf, sd + 0.02)[0]
+    assert at_fit >= dense_profile(pdf, max(sd - 0.02, 1e-3))[0]
+    assert np.allclose(fit.beta, beta, atol=2e-3)
+
+
+def test_variance_jump_to_the_floor_cannot_trap_an_interior_fixed_point():
+    """A fixed-point map with its fixed point at sd 0.05 (below the jump
+    threshold), approached from above: after the jump to the floor the
+    iteration climbs back and settles at the fixed point."""
+    target = 0.05 ** 2
+    step = ML._Secant()
+    v = np.array([[0.3 ** 2]])
+    for _ in range(200):
+        proposed = np.array([[v[0, 0] * (target / v[0, 0]) ** 0.3]])
+        v = step(0, v, proposed, 1e-3)
+    assert step.snapped[0].all()
+    assert abs(np.sqrt(v[0, 0]) - 0.05) < 1e-4

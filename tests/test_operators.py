@@ -96,3 +96,29 @@ def test_pre_aggregated_first_touch_equals_per_event_stitching(spark, data_dir):
     slow = slow.select(*fast.columns)
     got, want = sorted(map(tuple, fast.collect())), sorted(map(tuple, slow.collect()))
     assert got == want and len(got) > 0
+
+
+def test_double_write_rows_regroup_to_the_id_lists(spark):
+    """Per-copy rows of double-written actions group back to the same id
+    lists as the one-row-per-action report; single writes, a many-copy
+    action and actions differing only in one field are included."""
+    from exposure_analytics.plans import monitoring as M
+    t = datetime(2020, 6, 10, 12, 0, 0)
+    rows = [(i, 1, "published", t, '{"preprint": "abcde"}') for i in range(10, 40)]
+    rows += [(5, 2, "has_coi_updated", t, '{"value": "true"}'),
+             (6, 2, "has_coi_updated", t, '{"value": "True"}'),
+             (7, 3, "file_updated", t, "{}"), (8, 3, "file_updated", t, "{}"),
+             (9, 4, "file_updated", t, "{}")]
+    log = spark.createDataFrame(rows, "id bigint, preprint_id bigint, action string, "
+                                      "created timestamp, params string")
+    per_row = M.log_double_write_rows(log)
+    assert per_row.count() == 32
+    firsts = {r["id"] for r in per_row.filter("is_first").collect()}
+    assert firsts == {10, 7}
+    from pyspark.sql import functions as F
+    regrouped = {(r["preprint_id"], r["copies"], r["first_id"], tuple(r["ids"]))
+                 for r in per_row.groupBy(*M.LOG_ACTION_KEYS, "copies", "first_id")
+                 .agg(F.sort_array(F.collect_list("id")).alias("ids")).collect()}
+    listed = {(r["preprint_id"], r["copies"], r["first_id"], tuple(r["ids"]))
+              for r in M.log_double_writes(log).collect()}
+    assert regrouped == listed == {(1, 30, 10, tuple(range(10, 40))), (3, 2, 7, (7, 8))}

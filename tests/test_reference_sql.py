@@ -29,7 +29,8 @@ def test_matches_reference_small(spark, data_dir, duck_small, name):
 
 ODD_NAMES = ["cohort_extract", "statement_versions", "exposure_table", "event_ingest",
              "event_quarantine", "flatten_participant_responses", "response_validation",
-             "log_payload_check", "views_per_hour_by_visitor", "hourly_views_gap_filled",
+             "log_payload_check", "log_double_writes", "log_double_write_rows",
+             "views_per_hour_by_visitor", "hourly_views_gap_filled",
              "item_daily_summary", "single_viewer_frame"]
 
 

@@ -122,3 +122,15 @@ def test_double_write_rows_regroup_to_the_id_lists(spark):
     listed = {(r["preprint_id"], r["copies"], r["first_id"], tuple(r["ids"]))
               for r in M.log_double_writes(log).collect()}
     assert regrouped == listed == {(1, 30, 10, tuple(range(10, 40))), (3, 2, 7, (7, 8))}
+
+
+def test_ingest_audit_counts_missing_unexpected_and_repeated_ids(spark):
+    from exposure_analytics.streaming.ingest import ingest_audit
+    d1, d2 = datetime(2020, 6, 10).date(), datetime(2020, 6, 11).date()
+    expected = spark.createDataFrame([(1, d1), (2, d1), (3, d2), (4, d2)],
+                                     "event_id bigint, event_date date")
+    committed = spark.createDataFrame([(1, d1), (2, d1), (2, d1), (3, d2), (9, d2)],
+                                      "event_id bigint, event_date date")
+    got = {r["event_date"]: tuple(r)[1:] for r in ingest_audit(expected, committed).collect()}
+    # expected, committed, missing, unexpected, duplicated
+    assert got == {d1: (2, 2, 0, 0, 1), d2: (2, 2, 1, 1, 0)}

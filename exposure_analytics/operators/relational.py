@@ -68,10 +68,21 @@ def resolve_public_id(df: DataFrame, guids: DataFrame, key: str,
     return df.join(public_ids(guids, content_type, key, name), on=key, how="left")
 
 
-def lookup_join(fact: DataFrame, dim: DataFrame, on, small: bool = False) -> DataFrame:
-    """Left equi-join to a dimension; ``small`` marks a dimension of fixed
-    size (such as the provider list) that is always broadcast."""
-    return fact.join(F.broadcast(dim) if small else dim, on=on, how="left")
+BROADCAST_ROWS = 100_000
+
+
+def lookup_join(fact: DataFrame, dim: DataFrame, on, small: bool = False,
+                max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Left equi-join to a dimension.
+
+    ``small`` marks a dimension expected to stay small (such as the provider
+    list).  Its rows are counted first, and only a dimension within
+    ``max_rows`` is broadcast; a larger one is joined by a shuffle, sized
+    and split by adaptive execution.
+    """
+    if small and dim.count() <= max_rows:
+        dim = F.broadcast(dim)
+    return fact.join(dim, on=on, how="left")
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: str | Column,

@@ -134,3 +134,17 @@ def test_ingest_audit_counts_missing_unexpected_and_repeated_ids(spark):
     got = {r["event_date"]: tuple(r)[1:] for r in ingest_audit(expected, committed).collect()}
     # expected, committed, missing, unexpected, duplicated
     assert got == {d1: (2, 2, 0, 0, 1), d2: (2, 2, 1, 1, 0)}
+
+
+def test_lookup_join_broadcasts_only_within_the_row_bound(spark):
+    fact = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k int, v string")
+    dim = spark.createDataFrame([(1, "x"), (2, "y")], "k int, name string")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    small = R.lookup_join(fact, dim, on="k", small=True)
+    large = R.lookup_join(fact, dim, on="k", small=True, max_rows=1)
+    assert hinted(small) and not hinted(large)
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert large.count() == 3

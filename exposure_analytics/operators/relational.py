@@ -91,3 +91,19 @@ def first_per_key(df: DataFrame, keys: list[str], order: str | Column,
     packed = F.struct(*[F.col(c) for c in value_cols])
     agg = F.min_by(packed, col_of(order)).alias("_first")
     return df.groupBy(*keys).agg(agg).select(*keys, "_first.*")
+
+
+def with_group_values(df: DataFrame, keys: list[str], *aggs: Column,
+                      how: str = "inner") -> DataFrame:
+    """Attach per-key aggregates to every row of ``df``.
+
+    The same result as the aggregates over an unordered window on ``keys``,
+    but computed as a partial-then-final aggregate joined back to the rows:
+    a key holding a large share of the rows collapses map-side instead of
+    being buffered in one task, and adaptive execution can split its join
+    partition.  Keys are matched null-safely, as a window groups NULLs.
+    """
+    alias = {k: f"_key_{i}" for i, k in enumerate(keys)}
+    groups = df.groupBy(*[F.col(k).alias(alias[k]) for k in keys]).agg(*aggs)
+    cond = [F.col(k).eqNullSafe(F.col(alias[k])) for k in keys]
+    return df.join(groups, on=cond, how=how).drop(*alias.values())

@@ -7,13 +7,13 @@ is the only shuffle key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, StudyConfig
 from ..functions.columns import json_value, ts_lit
 from ..operators.relational import (lookup_join, public_ids, time_range_filter,
-                                    valid_item_condition)
+                                    valid_item_condition, with_group_values)
 
 COHORT_COLUMNS = [
     "guid", "pp_provider", "pp_num", "machine_state", "date_withdrawn",
@@ -27,24 +27,26 @@ def statement_change_rows(log: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
     """Statement and conflict changes since launch, for items where either
     answer changed more than once.
 
-    The per-item counts come from one window over the item key, so the log is
-    shuffled once.  Counts are NULL, not 0, when an item has no row of that
+    The per-item counts are a partial-then-final aggregate joined back to the
+    rows, so an item with a very long log is never held in one task.  Counts
+    are NULL, not 0, when an item has no row of that
     action; double writes count twice.
     """
     counted = log.filter(
         (F.col("created") >= ts_lit(cfg.cohort_start))
         & F.col("action").isin(cfg.statement_action, cfg.coi_action))
-    per_item = Window.partitionBy("preprint_id")
-    data_n = F.count(F.when(F.col("action") == cfg.statement_action, 1)).over(per_item)
-    coi_n = F.count(F.when(F.col("action") == cfg.coi_action, 1)).over(per_item)
+    data_n = F.count(F.when(F.col("action") == cfg.statement_action, 1))
+    coi_n = F.count(F.when(F.col("action") == cfg.coi_action, 1))
+    counted = with_group_values(counted, ["preprint_id"], data_n.alias("_data_n"),
+                                coi_n.alias("_coi_n"))
     return (counted
             .select(
                 F.col("id").alias("log_id"), "preprint_id",
                 F.col("created").alias("log_date"),
                 F.col("action").alias("log_action"),
                 json_value("params", "value").alias("log_value"),
-                F.nullif(data_n, F.lit(0)).alias("num_data_updates"),
-                F.nullif(coi_n, F.lit(0)).alias("num_coi_updates"))
+                F.nullif(F.col("_data_n"), F.lit(0)).alias("num_data_updates"),
+                F.nullif(F.col("_coi_n"), F.lit(0)).alias("num_coi_updates"))
             .filter((F.col("num_data_updates") > 1) | (F.col("num_coi_updates") > 1)))
 
 

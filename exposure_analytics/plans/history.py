@@ -3,11 +3,12 @@ statement versions a reader could have seen."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, StudyConfig
 from ..functions.columns import add_interval, label_change_phase, parse_logical, ts_lit
+from ..operators.relational import with_group_values
 
 
 def applicable(cohort: DataFrame) -> DataFrame:
@@ -18,8 +19,7 @@ def applicable(cohort: DataFrame) -> DataFrame:
 def statement_history(cohort: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Distinct statement and conflict changes before the history cutoff, for
     applicable items with more than one cohort row (counted first)."""
-    rows = applicable(cohort).withColumn(
-        "_rows", F.count(F.lit(1)).over(Window.partitionBy("pp_num")))
+    rows = with_group_values(applicable(cohort), ["pp_num"], F.count(F.lit(1)).alias("_rows"))
     rows = rows.filter((F.col("_rows") > 1) & F.col("log_date").isNotNull()
                        & (F.col("log_date") < ts_lit(cfg.history_cutoff)))
     return rows.select(
@@ -36,7 +36,7 @@ def latest_change(history: DataFrame, keys=("guid", "log_action", "phase"),
                   ts: str = "log_date", keep_latest: bool = True) -> DataFrame:
     """Attach the last change time per key; optionally keep only the rows
     made at that time (all of them, when several share it)."""
-    out = history.withColumn("last_change", F.max(ts).over(Window.partitionBy(*keys)))
+    out = with_group_values(history, list(keys), F.max(ts).alias("last_change"))
     if keep_latest:
         out = out.filter(F.col(ts) == F.col("last_change"))
     return out

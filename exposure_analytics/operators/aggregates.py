@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 def count_events(df: DataFrame, keys: list[str], name: str = "n",
                  event_key: str = "event_id") -> DataFrame:
-    """Count distinct events per key with a single shuffle.
-
-    Redelivered copies of an event are identical in every column, so they
-    share the key and land in the same partition once the rows are hashed on
-    the key.  Deduplicating within that partitioning and counting needs no
-    second exchange, unlike a global deduplication on the event id followed
-    by a grouped count.
+    """Count distinct events per key, safe against hot keys.
+
+    Redelivered copies of an event are identical in every column, so
+    removing duplicate (key, event id) pairs removes them.  That step
+    shuffles on the key *and* the event id, which spreads the events of a hot
+    key (the automated visitor on the busiest item) over every task instead
+    of one.  The count is then combined per task before its own exchange, so
+    that second exchange carries one row per key and task, not the events.
     """
     return (df.select(*keys, event_key)
-            .repartition(*keys)
             .dropDuplicates([*keys, event_key])
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias(name)))

@@ -70,7 +70,7 @@ def window_events(events: DataFrame, eligible: DataFrame, cfg: StudyConfig = DEF
                             add_interval("date_published", cfg.horizon_days, "day")))
     joined = joined.withColumn("day", day_index("ts", "date_published", cfg))
     if dedupe:
-        joined = joined.dropDuplicates(["event_id"])
+        joined = joined.distinct()
     return joined
 
 

@@ -12,11 +12,15 @@ from pyspark.sql import SparkSession
 # Settings every job relies on.  The time zone matters for hour, minute and
 # date truncation; adaptive execution re-plans joins at run time (broadcast
 # when a side turns out small, split skewed partitions of the hot item).
+# Top-k rankings (the search service's term lists hold up to 5,000 values)
+# keep only the top rows per group in each task before the group shuffle,
+# which Spark does only for limits up to the window group limit threshold.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
 }
 
 

@@ -29,9 +29,14 @@ def test_event_scan_is_pruned_and_filtered(spark, data_dir):
     assert "ingested_at" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_histogram_counts_with_one_exchange_after_the_join(spark, data_dir):
+def test_histogram_spreads_hot_keys_and_counts_before_the_key_exchange(spark, data_dir):
     from exposure_analytics import jobs
     df = jobs.views_per_hour_by_visitor(spark, os.path.join(data_dir, "sf0.001"))
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    # the dedupe and the count share the exchange on the histogram key
-    assert text.count("HashAggregate") >= 2
+    text = df._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    # copies are removed in a shuffle that includes the event id, so one hot
+    # (item, visitor, hour) key is spread over all tasks ...
+    assert any("event_id" in line for line in exchanges)
+    # ... and the count is combined per task before the exchange on the key
+    assert "partial_count" in text
+    assert any("event_id" not in line for line in exchanges)

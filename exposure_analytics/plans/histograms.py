@@ -39,8 +39,9 @@ def event_histogram(in_window: DataFrame, kind: str, population: str,
                     grain: str) -> DataFrame:
     """Counts per (item, population keys, bucket); no zero rows.
 
-    ``in_window`` may still hold redelivered copies; they are removed inside
-    the single shuffle on the histogram key.
+    ``in_window`` may still hold redelivered copies; ``count_events`` removes
+    them in a shuffle that also hashes the event id, so a hot key is spread
+    over all tasks, and combines the counts per task before the key shuffle.
     """
     keys = ["item_id", *POPULATIONS[population][2]]
     rows = histogram_input(in_window, kind, population).withColumn(

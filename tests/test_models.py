@@ -169,3 +169,18 @@ def test_variance_jump_to_the_floor_cannot_trap_an_interior_fixed_point():
         v = step(0, v, proposed, 1e-3)
     assert step.snapped[0].all()
     assert abs(np.sqrt(v[0, 0]) - 0.05) < 1e-4
+
+
+def test_suite_fits_in_parallel_equal_sequential_fits(spark, data):
+    from exposure_analytics.models import suite as Q
+    df, _ = data
+    entries = [Q.SuiteEntry(ModelSpec("fixed"), False, "single"),
+               Q.SuiteEntry(ModelSpec("ri", factors=(Factor("guid"),)), False, "single"),
+               Q.SuiteEntry(ModelSpec("ni", factors=(Factor("guid"), Factor("provider"))),
+                            False, "all")]
+    frames = {False: {"single": df, "all": df}}
+    together = Q.fit_summaries(spark, entries, frames, max_iter=10, parallel=3)
+    one_by_one = Q.fit_summaries(spark, entries, frames, max_iter=10, parallel=1)
+    for a, b in zip(together, one_by_one):
+        assert sorted(a.collect()) == sorted(b.collect())
+    assert [p.first()["model"] for p in together] == ["fixed", "ri", "ni"]

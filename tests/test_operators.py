@@ -148,3 +148,19 @@ def test_lookup_join_broadcasts_only_within_the_row_bound(spark):
     assert hinted(small) and not hinted(large)
     assert sorted(small.collect()) == sorted(large.collect())
     assert large.count() == 3
+
+
+def test_group_values_equal_the_window_they_replace(spark):
+    """NULL keys form their own group and repeated rows all stay, exactly as
+    with an unordered window over the same keys."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rows = [("a", "x", 1), ("a", "x", 1), ("a", None, 5), ("a", None, 2),
+            (None, None, 3), (None, None, 3), (None, "y", 4), ("b", "y", None)]
+    df = spark.createDataFrame(rows, "k1 string, k2 string, v int")
+    got = R.with_group_values(df, ["k1", "k2"], F.count(F.lit(1)).alias("n"),
+                              F.max("v").alias("top"))
+    w = Window.partitionBy("k1", "k2")
+    want = df.select("*", F.count(F.lit(1)).over(w).alias("n"), F.max("v").over(w).alias("top"))
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    assert got.count() == len(rows)

@@ -53,3 +53,20 @@ def test_drill_down_matches_restricted_minutes(spark, data_dir):
                .withColumn("hour", F.date_trunc("hour", "bucket"))
                .join(windows, ["item_id", "hour"], "left_semi").drop("hour"))
     assert drill.exceptAll(minutes).count() == 0 and minutes.exceptAll(drill).count() == 0
+
+
+def test_count_events_matches_brute_force_with_a_hot_key(spark):
+    """One key holds most events, every third event is delivered twice and
+    one key is NULL; counts equal distinct event ids per key in Python."""
+    from collections import defaultdict
+
+    from exposure_analytics.operators.aggregates import count_events
+    rows = [("hot", i) for i in range(3000)] + [("cold", 10_000 + i) for i in range(7)]
+    rows += [(None, 20_000), (None, 20_001)]
+    rows += [r for r in rows if r[1] % 3 == 0]
+    df = spark.createDataFrame(rows, "k string, event_id bigint").repartition(5)
+    got = {r["k"]: r["n"] for r in count_events(df, ["k"]).collect()}
+    ids = defaultdict(set)
+    for k, e in rows:
+        ids[k].add(e)
+    assert got == {k: len(v) for k, v in ids.items()}

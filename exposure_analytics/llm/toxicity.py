@@ -49,6 +49,14 @@ def _lists(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             np.repeat(np.arange(len(values)), sizes))
 
 
+def _shares(texts: list[np.ndarray]) -> np.ndarray:
+    """Share of the texts that have each feature."""
+    found = np.zeros(BUCKETS)
+    for features in texts:
+        found[features] += 1
+    return found / len(texts)
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray  # by bucket; most are zero
@@ -70,18 +78,16 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     weights = np.zeros(BUCKETS, np.float32)
     if not toxic or not unlabelled:
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))))
-    in_toxic = np.bincount(_lists(toxic)[0], minlength=BUCKETS) / len(toxic)
-    in_rest = np.bincount(_lists(unlabelled)[0], minlength=BUCKETS) / len(unlabelled)
+    in_toxic, in_rest = _shares(toxic), _shares(unlabelled)
     spread = np.sqrt((in_rest * (1 - in_rest) + 1 / len(unlabelled))
                      * (1 / len(toxic) + 1 / len(unlabelled)))
     chosen = np.argsort(-np.abs(in_toxic - in_rest) / spread, kind="stable")[:features]
-    place = np.full(BUCKETS, -1)
+    place = np.full(BUCKETS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
     sides = []
     for texts in (toxic, unlabelled):
-        values, row = _lists(texts)
-        known = place[values] >= 0
-        sides.append((place[values[known]], row[known], len(texts)))
+        known = (place[features] for features in texts)  # one at a time: most are not chosen
+        sides.append((*_lists([values[values >= 0] for values in known]), len(texts)))
     w = np.zeros(len(chosen) + 1)
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
@@ -122,8 +128,8 @@ def _sample_features(docs: DataFrame, ids: DataFrame, most: int) -> list[np.ndar
     return [np.asarray(f.values) for f in rows.column("features")]
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000,
-                   most_unlabelled: int = 12000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000,
+                   most_unlabelled: int = 8000) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic) marks toxic and
     from unlabelled ones.
 

@@ -71,8 +71,8 @@ class ToxicityModel:
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-        features: int = 4096, steps: int = 400, rate: float = 0.05,
-        decay: float = 1e-4) -> ToxicityModel:
+        features: int = 512, steps: int = 400, rate: float = 0.05,
+        decay: float = 3e-4) -> ToxicityModel:
     """Fit a logistic model to the non-negative PU risk.  Only the ``features``
     buckets whose share differs most between both kinds get a weight."""
     weights = np.zeros(BUCKETS, np.float32)

@@ -50,6 +50,9 @@ def day_index(ts: str, published: str, cfg: StudyConfig = DEFAULT):
                    F.lit(cfg.horizon_days - 1)).cast("int")
 
 
+ITEM_SLICES = 8
+
+
 def window_events(events: DataFrame, eligible: DataFrame, cfg: StudyConfig = DEFAULT,
                   dedupe: bool = True) -> DataFrame:
     """View and download events of eligible items inside each item's
@@ -58,14 +61,22 @@ def window_events(events: DataFrame, eligible: DataFrame, cfg: StudyConfig = DEF
     The cohort's overall bounds are added as a plain range on ``ts`` so the
     scan can skip files and row groups (and date partitions of a partitioned
     log); the per-item range is the residual of the equi-join on the item.
+
+    Items are joined in slices of their events.  Where the item list is too
+    large to broadcast, the events are then never partitioned by item alone,
+    so later steps shuffle on their own keys instead of keeping the busiest
+    item in one task, and adaptive execution may split the join.
     """
     lo = ts_lit(cfg.cohort_start)
     hi = ts_lit(cfg.cohort_end) + F.make_dt_interval(F.lit(cfg.horizon_days))
     ev = events.filter(F.col("kind").isin(*cfg.event_kinds)
                        & F.col("item_id").isNotNull()
                        & F.col("ts").between(lo, hi))
-    items = eligible.select(F.col("guid").alias("item_id"), "date_published")
-    joined = ev.join(items, on="item_id", how="inner").filter(
+    ev = ev.withColumn("_slice", F.pmod(F.xxhash64("ts"), F.lit(ITEM_SLICES)))
+    slices = F.sequence(F.lit(0).cast("long"), F.lit(ITEM_SLICES - 1).cast("long"))
+    items = eligible.select(F.col("guid").alias("item_id"), "date_published",
+                            F.explode(slices).alias("_slice"))
+    joined = ev.join(items, on=["item_id", "_slice"], how="inner").drop("_slice").filter(
         F.col("ts").between(F.col("date_published"),
                             add_interval("date_published", cfg.horizon_days, "day")))
     joined = joined.withColumn("day", day_index("ts", "date_published", cfg))

@@ -66,8 +66,9 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for written stage tables and stream checkpoints.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    already set on the context).  Only when none is configured, as in local
-    runs and tests, a fresh folder is created and registered.
+    already set on the context).  When none is configured, a local session
+    gets a fresh folder; on a cluster, where each machine would write to its
+    own disk, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -77,6 +78,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="exposure-analytics-")
     sc.setCheckpointDir(local)
     return local

@@ -157,18 +157,17 @@ def test_random_intercept_maximises_the_laplace_likelihood(spark):
     assert np.allclose(fit.beta, beta, atol=2e-3)
 
 
-def test_variance_jump_to_the_floor_cannot_trap_an_interior_fixed_point():
-    """A fixed-point map with its fixed point at sd 0.05 (below the jump
-    threshold), approached from above: after the jump to the floor the
-    iteration climbs back and settles at the fixed point."""
-    target = 0.05 ** 2
-    step = ML._Secant()
-    v = np.array([[0.3 ** 2]])
-    for _ in range(200):
-        proposed = np.array([[v[0, 0] * (target / v[0, 0]) ** 0.3]])
-        v = step(0, v, proposed, 1e-3)
-    assert step.snapped[0].all()
-    assert abs(np.sqrt(v[0, 0]) - 0.05) < 1e-4
+@pytest.mark.parametrize("true_sd", [0.0, 0.09])
+def test_small_group_deviations_end_at_the_peak_of_the_likelihood(spark, true_sd):
+    _, pdf = simulated(spark, items=100, per_item=400, sd_item=true_sd, seed=5)
+    pdf["downloads_c"] = np.sign(pdf.downloads_c)  # few distinct rows, so that steps are quick
+    df = spark.createDataFrame(pdf)
+    fit = ML.fit(spark, df, ModelSpec("ri", factors=(Factor("guid"),)))
+    sd = float(np.sqrt(fit.sigmas[0][0, 0]))
+    assert fit.converged
+    at = lambda v: dense_laplace(pdf, fit.beta, v)
+    grid = [1e-3, *np.arange(0.01, 0.25, 0.01)]
+    assert at(sd) >= max(map(at, grid)) - 0.02
 
 
 def test_suite_fits_in_parallel_equal_sequential_fits(spark, data):

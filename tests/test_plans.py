@@ -40,3 +40,20 @@ def test_histogram_spreads_hot_keys_and_counts_before_the_key_exchange(spark, da
     # ... and the count is combined per task before the exchange on the key
     assert "partial_count" in text
     assert any("event_id" not in line for line in exchanges)
+
+
+def test_busiest_item_is_split_when_items_are_not_broadcast(spark, data_dir):
+    from exposure_analytics import jobs
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        for job in (jobs.views_per_hour_by_visitor, jobs.events_in_windows, jobs.conversion_pairs):
+            text = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+            keys = [line.split("hashpartitioning(")[1] for line in text.splitlines()
+                    if "Exchange hashpartitioning(item_id" in line]
+            assert any("_slice" in k for k in keys)
+            # nothing that reads events is partitioned by the item alone
+            assert not any(k.split(", ")[1].isdigit() for k in keys), keys
+    finally:
+        spark.conf.set(key, before)

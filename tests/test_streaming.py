@@ -1,4 +1,4 @@
-"""Hourly counts of a stream of clean events that come in any order."""
+"""Streams of events that come late, in any order and more than once."""
 
 from __future__ import annotations
 
@@ -31,6 +31,39 @@ def test_hourly_counts_hold_every_download_however_late(spark, tmp_path, files_p
     assert sum(r.downloads for r in found) == 400
 
 
+def test_ingest_keeps_late_files_and_no_copies(spark, tmp_path):
+    at = F.timestamp_seconds(1_590_000_000 + F.col("id") * 7200)
+    raw = spark.range(300).select(
+        F.col("id").alias("event_id"),
+        F.when(F.col("id") % 10 == 0, "preview").otherwise("view").alias("kind"),
+        F.when(F.col("id") % 10 != 1, "item").alias("item_id"),
+        F.lit("v").alias("visitor_id"), F.lit(None).cast("string").alias("account_id"),
+        F.lit(True).alias("arm"), at.alias("ts"), at.alias("ingested_at"))
+    source, table, checkpoint = (f"{tmp_path}/{n}" for n in ("source", "table", "checkpoint"))
+
+    def ingest():
+        S.start_event_ingest(spark, f"{source}/*/*.parquet", table, checkpoint).awaitTermination()
+
+    # the newest events first, then files weeks behind them that repeat some
+    for name, low, high in (("a", 200, 300), ("b", 0, 120), ("c", 100, 220)):
+        part = raw.filter(F.col("event_id").between(low, high - 1))
+        part.unionByName(part.limit(20)).repartition(2).write.parquet(f"{source}/{name}")
+        ingest()
+    found = [r.event_id for r in S.read_clean_events(spark, table).collect()]
+    assert sorted(found) == [i for i in range(300) if i % 10 > 1]
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    at = F.timestamp_seconds(F.lit(1_590_000_000))
+    raw = spark.range(5).select(
+        F.col("id").alias("event_id"), F.lit("view").alias("kind"), F.lit("item").alias("item_id"),
+        F.lit("v").alias("visitor_id"), F.lit("a").alias("account_id"), F.lit(True).alias("arm"),
+        at.alias("ts"), at.alias("ingested_at"))
+    for batch_id in (0, 0, 1, 1):  # stopped after the write, before the commit
+        S.add_batch(raw, f"{tmp_path}/table", batch_id)
+    assert S.read_clean_events(spark, f"{tmp_path}/table").count() == 5
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     from types import SimpleNamespace
 

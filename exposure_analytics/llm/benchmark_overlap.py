@@ -29,6 +29,7 @@ RECALL = 0.99
 HASHES_EACH = 6
 MIN_WORDS = 8
 _SLOTS = 1 << 24
+_CELLS = 100_000  # words compared side by side
 
 
 def hashes_needed(recall: float = RECALL) -> int:
@@ -60,14 +61,17 @@ def walk_hashes(key: np.ndarray, start: np.ndarray, length: int, hashes: int) ->
     return found
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Words to insert, delete or replace to make ``b`` of ``a``."""
-    steps = np.arange(len(b) + 1)
-    row = steps
-    for i, word in enumerate(a, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (b != word))
-        row = np.minimum.accumulate(np.concatenate(([i], best)) - steps) + steps
-    return int(row[-1])
+def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Words to insert, delete or replace to make each row of ``b`` of the same
+    row of ``a``."""
+    steps = np.arange(b.shape[1] + 1, dtype=np.int32)
+    row = np.tile(steps, (len(b), 1))
+    for i in range(a.shape[1]):
+        best = np.minimum(row[:, 1:] + 1, row[:, :-1] + (b != a[:, i:i + 1]))
+        row[:, 0] = i + 1
+        row[:, 1:] = best
+        row = np.minimum.accumulate(row - steps, axis=1) + steps
+    return row[:, -1]
 
 
 def _pair_slots(key: np.ndarray, length: int) -> np.ndarray:
@@ -181,8 +185,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def verify(batches):
         for batch in batches:
-            edits = [edit_distance(np.asarray(a.values), np.asarray(b.values))
-                     for a, b in zip(batch.column(4), batch.column(5))]
+            sizes = batch.column(3).to_numpy()
+            edits = np.zeros(len(sizes), np.int64)
+            for size in np.unique(sizes):  # a window is as long as its item
+                rows = np.flatnonzero(sizes == size)
+                for part in np.array_split(rows, len(rows) * int(size) // _CELLS + 1):
+                    a, b = (batch.column(i).take(pa.array(part)).flatten().to_numpy()
+                            .reshape(len(part), size) for i in (4, 5))
+                    edits[part] = edit_distances(a, b)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:4], pa.array(edits, pa.int64())],
                 names=["doc_id", "item_id", "start", "words", "edits"])

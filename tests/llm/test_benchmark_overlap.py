@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 from made_texts import prose
 
-from exposure_analytics.llm.benchmark_overlap import edit_distance, find_benchmark_items
+from exposure_analytics.llm.benchmark_overlap import edit_distances, find_benchmark_items
 
 
 def _edited(rng, text: str, edits: int) -> str:
@@ -40,7 +40,7 @@ def test_edited_items_are_found_and_clean_documents_left_alone(spark):
     assert find_benchmark_items(docs, docs.limit(0).select("item_id", "text")).count() == 0
 
 
-def test_edit_distance():
+def test_edit_distances():
     def plain(a, b):
         row = list(range(len(b) + 1))
         for i, x in enumerate(a, 1):
@@ -50,6 +50,6 @@ def test_edit_distance():
         return row[-1]
 
     rng = np.random.default_rng(0)
-    for _ in range(200):
-        a, b = (rng.integers(0, 4, rng.integers(0, 12)) for _ in range(2))
-        assert edit_distance(a, b) == plain(a.tolist(), b.tolist())
+    for _ in range(50):
+        a, b = (rng.integers(0, 4, (5, rng.integers(0, 12))) for _ in range(2))
+        assert edit_distances(a, b).tolist() == [plain(*x) for x in zip(a.tolist(), b.tolist())]

@@ -118,13 +118,17 @@ def repeated_spans(docs: DataFrame, window: int, stages: Stages) -> DataFrame:
     document that an earlier document holds too."""
     paths = stages.save(passage_paths(docs.where("doc_id is not null"), window), "paths")
     nodes = paths.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"))
-    shared = paths.groupBy("anchor").agg(F.min("doc_id").alias("low"),
-                                         F.max("doc_id").alias("high")).where("low < high")
-    nodes = stages.save(nodes.join(shared.select("anchor"), "anchor", "left_semi"), "nodes")
+    # Anchors are written before they are joined: Spark splits a join at a hot
+    # anchor only if both sides come straight from a table or a shuffle.
+    shared = stages.save(paths.groupBy("anchor").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+        .select("anchor"), "shared")
+    nodes = stages.save(nodes.join(shared, "anchor", "left_semi"), "nodes")
     members = paths.join(nodes, ["anchor", "content"])
     later = members.where("first < doc_id").select("doc_id", "text_key", "start", "windows")
-    branches = nodes.groupBy("anchor").agg(
+    branches = stages.save(nodes.groupBy("anchor").agg(
         F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
+        .select("anchor"), "branches")
     sources = (members.where("first = doc_id").join(branches, "anchor", "left_semi")
                .select("doc_id", "text_key", "start", "windows").distinct()
                .groupBy("doc_id", "text_key")

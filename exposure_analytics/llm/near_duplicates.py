@@ -7,8 +7,8 @@ shingle sets decide.
 
 Two documents at or above the similarity share most of their kept values, so a
 pair meets even if each document enters only the lists of its rarest few
-values (a prefix filter: with 48 values kept and 28 shared, the rarest 21 must
-meet).  That keeps a line or passage that countless documents quote from
+values (a prefix filter: with 48 values kept and 28 shared, the rarest 21 of
+each have one in common).  That keeps a line or passage that countless documents quote from
 pairing them all.  Documents with the same shingle set count as one
 throughout.  Within a list the documents are first compared with one of their
 number, not with each other; a list whose documents are then all linked is
@@ -19,6 +19,7 @@ list are linked or compared, so no link between groups is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +32,19 @@ from .storage import Stages
 from .words import sequence_keys, word_blocks
 
 KEEP = 48
-# Sketches of two sets at 0.85 share fewer than 28 of 48 values about twice in
-# a million times.
-SHARED = 28
-SIMILAR_PERCENT = 85
+SIMILAR_PERCENT = 80
+MISSED = 2e-6
+
+
+def shared_values(percent: int, keep: int = KEEP) -> int:
+    """How many of ``keep`` values the sketches of two sets at this similarity
+    share, but for ``MISSED`` of all such pairs (28 of 48 at 85 %)."""
+    share, missed = percent / 100, 0.0
+    for shared in range(keep + 1):
+        missed += math.comb(keep, shared) * share ** shared * (1 - share) ** (keep - shared)
+        if missed > MISSED:
+            return shared
+    return keep
 
 
 def _set_of(keys: np.ndarray, whole: np.ndarray, size: int) -> np.ndarray:
@@ -92,16 +102,18 @@ def shingle_sets(docs: DataFrame, size: int = 5) -> DataFrame:
         whole, "doc_id long, shingles array<long>")
 
 
-def _rare_lists(members: DataFrame, whole: bool = False) -> DataFrame:
+def _rare_lists(members: DataFrame, percent: int, whole: bool = False) -> DataFrame:
     """(value, doc, n, place): the inverted lists of two documents or more that
-    a document must enter, and how many of its values are rarer.  ``members`` has doc, n and the document's sorted
-    hashes in ``kept``: its sketch, or its ``whole`` set."""
+    a document must enter, and how many of its values are rarer.  ``members``
+    has doc, n and the document's sorted hashes in ``kept``: its sketch, or its
+    ``whole`` set."""
     size = F.size("kept")
     entries = members.select("doc", "n", size.alias("size"), F.explode("kept").alias("value"))
     shared = entries.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
-    # Below 0.85 * KEEP shingles neither sketch is cut, so the bound is exact.
-    exact = F.lit(whole) | (F.col("size") * 100 <= SIMILAR_PERCENT * KEEP)
-    needed = F.when(exact, F.ceil(F.col("size") * SIMILAR_PERCENT / 100)).otherwise(SHARED)
+    # With so few shingles neither sketch is cut, so the bound is exact.
+    exact = F.lit(whole) | (F.col("size") * 100 <= percent * KEEP)
+    needed = F.when(exact, F.ceil(F.col("size") * percent / 100)).otherwise(
+        shared_values(percent))
     # values that no other document has are the rarest and take up room
     room = F.size("common") - needed + 1
     return (entries.join(shared, "value")
@@ -114,15 +126,16 @@ def _rare_lists(members: DataFrame, whole: bool = False) -> DataFrame:
                     (F.col("alone") + F.col("pos")).alias("place")))
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar: first by the union's sketch, five
     standard deviations wide, then by the full sets."""
     a = sketches.select(F.col("doc").alias("a"), F.col("sketch").alias("sketch_a"))
     b = sketches.select(F.col("doc").alias("b"), F.col("sketch").alias("sketch_b"))
     both = F.size(F.array_intersect("sketch_a", "sketch_b"))
+    least = shared_values(percent)
     likely = (pairs.join(a, "a").join(b, "b")
-              .where(both >= F.least(F.lit(SHARED), F.ceil(
-                  F.greatest(F.size("sketch_a"), F.size("sketch_b")) * (SHARED / KEEP))))
+              .where(both >= F.least(F.lit(least), F.ceil(
+                  F.greatest(F.size("sketch_a"), F.size("sketch_b")) * (least / KEEP))))
               .select("a", "b"))
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
@@ -130,25 +143,26 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
     return (likely.join(a, "a").join(b, "b")
             .select("a", "b", shared.alias("both"),
                     (F.size("set_a") + F.size("set_b")).alias("sizes"))
-            .where(F.col("both") * 100 >= SIMILAR_PERCENT * (F.col("sizes") - F.col("both")))
+            .where(F.col("both") * 100 >= percent * (F.col("sizes") - F.col("both")))
             .select("a", "b"))
 
 
-def _finer_lists(active: DataFrame, sets: DataFrame) -> DataFrame:
+def _finer_lists(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The documents of ``active`` in lists by their whole shingle sets, of
-    which the rarest 15 % must meet.  Documents that only quote the same
+    which the rarest few must meet.  Documents that only quote the same
     passage no longer share a list."""
     members = active.select("doc", "n", "group").distinct()
     whole = members.join(sets, F.col("doc") == F.col("doc_id")).select(
         "doc", "n", F.col("shingles").alias("kept"))
-    return _rare_lists(whole, whole=True).join(members.select("doc", "group"), "doc").select(
-        "value", "doc", "n", "place", "group")
+    return _rare_lists(whole, percent, whole=True).join(
+        members.select("doc", "group"), "doc").select("value", "doc", "n", "place", "group")
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, size: int = 5,
+                          percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles (A-Z in lower
-    case) have a Jaccard similarity of at least 0.85, directly or through
-    others.
+    case) have a Jaccard similarity of at least ``percent`` %, directly or
+    through others.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the
     smallest doc_id of the group) and kept (this is that document).  A
@@ -165,10 +179,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     distinct = stages.save(named.groupBy(*same).agg(
         F.min("doc_id").alias("doc"), F.any_value("sketch").alias("sketch")), "distinct")
     active = stages.save(_rare_lists(distinct.select(
-        "doc", F.col("n_shingles").alias("n"), F.col("sketch").alias("kept"))), "lists")
+        "doc", F.col("n_shingles").alias("n"), F.col("sketch").alias("kept")), percent), "lists")
     wanted = active.select(F.col("doc").alias("doc_id")).distinct()
     sets = stages.save(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), size), "sets")
-    links, hubs_each = None, 1
+    groups, hubs_each = None, 1
     # places in a sketch say nothing about the whole sets
     active = active.withColumn("place", F.lit(0)).withColumn("group", F.col("doc"))
     while not active.isEmpty():
@@ -180,15 +194,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
         pairs = stages.save(
             active.join(hubs, "value")
             .where((F.col("hub") < F.col("doc")) & (F.col("hub_group") != F.col("group"))
-                   & (100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n"))
+                   & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
                    # the rarest shared value leaves room for enough others
                    & (F.least(F.col("n") - F.col("place"), F.col("hub_n") - F.col("hub_place"))
-                      * (100 + SIMILAR_PERCENT)
-                      >= SIMILAR_PERCENT * (F.col("n") + F.col("hub_n"))))
+                      * (100 + percent) >= percent * (F.col("n") + F.col("hub_n"))))
             .select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct(), "pairs")
-        found = _similar(pairs, distinct, sets)
-        links = stages.save(found if links is None else links.unionByName(found), "similar")
-        groups = connected_components(links, stages)
+        groups = connected_components(_similar(pairs, distinct, sets, percent), stages, groups)
         last = hubs.groupBy("value").agg(F.max("hub").alias("last"))
         placed = (active.join(last, "value").where("doc > last")
                   .join(groups, F.col("doc") == F.col("node"), "left")
@@ -197,11 +208,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
             F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         active = stages.save(placed.join(open_lists, "value", "left_semi"), "lists")
         if hubs_each == 1:
-            active = stages.save(_finer_lists(active, sets), "lists")
+            active = stages.save(_finer_lists(active, sets, percent), "lists")
         hubs_each *= 8
     result = sketches.select("doc_id", *same).join(
         distinct.select(*same, "doc"), same, "left")
-    if links is not None:
+    if groups is not None:
         result = result.join(groups, F.col("doc") == F.col("node"), "left").withColumn(
             "doc", F.coalesce("component", "doc"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("doc", "doc_id"))

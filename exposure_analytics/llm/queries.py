@@ -104,7 +104,8 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles."""
-    return near_duplicate_groups(table(spark, folder, "documents").select("doc_id", "text"))
+    return near_duplicate_groups(table(spark, folder, "documents").select("doc_id", "text"),
+                                 percent=85)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

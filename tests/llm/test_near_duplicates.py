@@ -3,6 +3,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pytest
 from made_texts import changed, prose, words
 
 from exposure_analytics.llm.components import connected_components
@@ -12,7 +13,7 @@ from exposure_analytics.llm.storage import Stages
 SCHEMA = "doc_id long, text string, kept string, value int"
 
 
-def _expected(texts: dict[int, str]) -> dict[int, tuple[int, int]]:
+def _expected(texts: dict[int, str], percent: int) -> dict[int, tuple[int, int]]:
     """doc_id to (set size, component), by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
@@ -21,13 +22,14 @@ def _expected(texts: dict[int, str]) -> dict[int, tuple[int, int]]:
     group = {i: i for i in texts}
     for a, b in combinations(sorted(texts), 2):
         both = len(sets[a] & sets[b])
-        if both and 100 * both >= 85 * len(sets[a] | sets[b]):
+        if both and 100 * both >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in texts}
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_equal_those_of_all_pairs(spark, percent):
     rng = np.random.default_rng(5)
     passage = prose(rng, 60)
     texts = [prose(rng, n) for n in (3, 5, 6, 30, 80, 200, 900)]
@@ -41,8 +43,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     by_id[1000] = None
     # columns whose names clash with the result's
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in by_id.items()], SCHEMA)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
-    assert found == _expected(by_id)
+    found = {r.doc_id: (r.n_shingles, r.component_id)
+             for r in near_duplicate_groups(docs, percent=percent).collect()}
+    assert found == _expected(by_id, percent)
 
 
 def test_repeated_rows_missing_ids_and_no_rows(spark):
@@ -62,3 +65,15 @@ def test_components_of_chains_circles_and_stars(spark):
     expected = {i: 100 for i in range(101, 161)} | {2: 1, 3: 1}
     expected |= {i: 800 for i in range(900, 950)}
     assert {r.node: r.component for r in found} == expected
+
+
+def test_components_grow_with_later_links(spark):
+    stages = Stages(spark, "test")
+    first = [(1, 2), (5, 6), (6, 7), (20, 21)]
+    later = [(7, 2), (21, 22), (30, 31), (6, 5)]
+    known = connected_components(spark.createDataFrame(first, "a long, b long"), stages)
+    found = connected_components(spark.createDataFrame(later, "a long, b long"), stages, known)
+    assert sorted(map(tuple, found.collect())) == [
+        (2, 1), (5, 1), (6, 1), (7, 1), (21, 20), (22, 20), (31, 30)]
+    same = connected_components(spark.createDataFrame(first, "a long, b long"), stages, found)
+    assert sorted(map(tuple, same.collect())) == sorted(map(tuple, found.collect()))

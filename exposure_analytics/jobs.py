@@ -270,6 +270,12 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return M.late_arrivals(Study(spark, root).tables.page_events)
 
 
+def stream_watermark_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Late events that a stream would lose under bounds of an hour to ten days."""
+    s = Study(spark, root)
+    return M.watermark_drops(E.clean_events(s.tables.page_events, s.cfg.event_kinds))
+
+
 def automated_reader_report(spark: SparkSession, root: str) -> DataFrame:
     return M.automated_reader_report(Study(spark, root).tables.page_events)
 
@@ -329,6 +335,19 @@ def conversion_by_exposure_day(spark: SparkSession, root: str) -> DataFrame:
     return P.conversion_by_exposure_day(s.exposures(), s.cfg.horizon_days)
 
 
+def exclusion_flow(spark: SparkSession, root: str) -> DataFrame:
+    """What each exclusion leaves, from paired events to single viewers."""
+    s = Study(spark, root)
+    pairs = s.write_table("conversion_pairs", s.pairs())
+    retained = s.write_table("retained_exposures",
+                             X.retained_exposures(pairs, s.contributor_pairs()))
+    return P.exclusion_flow([
+        ("paired", pairs), ("no_early_download", X.valid_exposures(pairs)),
+        ("retained", retained), ("first_arm", X.first_exposure(retained)),
+        ("analysed", s.exposures()), ("applicable", s.model_frame()),
+        ("single_viewers", s.single_viewers())])
+
+
 def approx_time_to_download(spark: SparkSession, root: str) -> DataFrame:
     return P.time_to_download(Study(spark, root).exposures())
 
@@ -340,6 +359,17 @@ def analysis_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return IO.round_trip(spark, s.exposures(), s.path("analysis_table_csv"))
 
 
+def analysis_csv_import(spark: SparkSession, root: str) -> DataFrame:
+    """Export the analysis table with its items' attributes and row numbers,
+    then import it with declared types and without the row numbers."""
+    s = Study(spark, root)
+    table = P.described_exposures(s.exposures(), s.cohort())
+    path = s.path("described_exposures_csv")
+    IO.csv_sink(table.select(F.monotonically_increasing_id().alias(""), "*"), path)
+    return IO.csv_scan_typed(spark, path, {f.name: f.dataType for f in table.schema.fields},
+                             drop_index="_c0")
+
+
 def cohort_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Export the cohort extract's text columns as CSV and read them back."""
     s = Study(spark, root)
@@ -366,6 +396,11 @@ def odds_ratios(spark: SparkSession, root: str) -> DataFrame:
     return glm.odds_ratios(logistic_fit(spark, root))
 
 
+def mixed_odds_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Odds ratios of the fixed terms of the model with an intercept per item."""
+    return glm.odds_ratios(random_intercept_fit(spark, root).filter("std_error IS NOT NULL"))
+
+
 def adjusted_predictions(spark: SparkSession, root: str) -> DataFrame:
     return glm.adjusted_predictions(spark, _fixed(spark, root))
 

@@ -121,3 +121,34 @@ def conversion_by_exposure_day(exposures: DataFrame, horizon_days: int = 14) ->
         F.count_distinct("guid").alias("items"))
         .select("day", "arm", "exposures", "conversions",
                 (F.col("conversions") / F.col("exposures")).alias("rate"), "items"))
+
+
+def exclusion_flow(steps: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Exposures, participants, items and conversions that each exclusion step
+    leaves in each arm, as a trial report shows them.  ``steps`` names the
+    tables in order; a step without rows in an arm gives zeros."""
+    spark = steps[0][1].sparkSession
+    names = F.array(*[F.lit(name) for name, _ in steps])
+    rows = spark.range(1).select(F.posexplode(names).alias("step", "name")).select(
+        (F.col("step") + 1).alias("step"), "name",
+        F.explode(F.array(F.lit(False), F.lit(True))).alias("arm"),
+        F.lit(0).alias("counted"), F.lit(None).cast("string").alias("participant_id"),
+        F.lit(None).cast("string").alias("item"), F.lit(0).alias("converted"))
+    for number, (name, table) in enumerate(steps, 1):
+        item = "guid" if "guid" in table.columns else "item_id"
+        rows = rows.unionByName(table.filter(F.col("arm").isNotNull()).select(
+            F.lit(number).alias("step"), F.lit(name).alias("name"), "arm",
+            F.lit(1).alias("counted"), "participant_id", F.col(item).alias("item"), "converted"))
+    return rows.groupBy("step", "name", "arm").agg(
+        F.sum("counted").alias("exposures"),
+        F.count_distinct("participant_id").alias("participants"),
+        F.count_distinct("item").alias("items"),
+        F.sum("converted").alias("conversions"))
+
+
+def described_exposures(exposures: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The analysis table with its items' service, state, withdrawal date,
+    conflict statement and journal DOI, as statistical tools read it."""
+    extra = ["pp_provider", "machine_state", "date_withdrawn", "has_coi", "article_doi"]
+    items = cohort.filter(F.col("guid").isNotNull()).select("guid", *extra).dropDuplicates(["guid"])
+    return exposures.join(items, on="guid", how="left").select(*exposures.columns, *extra)

@@ -78,6 +78,34 @@ def test_random_intercept_recovers_parameters(spark, data):
     assert fit.groups == [40]
 
 
+def test_tables_derived_from_a_fit_match_dense_answers(spark, data):
+    df, pdf = data
+    fit = glm.fit(df, ModelSpec("m"))
+    b, se = dense_newton(pdf)
+    ratios = {r.term: r for r in glm.odds_ratios(glm.summary(spark, fit)).collect()}
+    for j, term in enumerate(fit.terms):
+        r = ratios[term]
+        assert np.allclose([r.odds_ratio, r.std_error, r.lower, r.upper],
+                           [np.exp(b[j]), se[j], np.exp(b[j] - 1.959964 * se[j]),
+                            np.exp(b[j] + 1.959964 * se[j])], rtol=1e-5)
+    x = np.column_stack([np.ones(len(pdf)), pdf.has_doi_code, pdf.arm_code, pdf.statement_code,
+                         pdf.arm_code * pdf.statement_code, pdf.downloads_c]).astype(float)
+    p = 1 / (1 + np.exp(-x @ b))
+    cov = np.linalg.inv((x * (p * (1 - p))[:, None]).T @ x)
+    found = {(r.term_a, r.term_b): r.correlation
+             for r in glm.coefficient_correlations(spark, fit).collect()}
+    for i, first in enumerate(fit.terms):
+        for j, second in enumerate(fit.terms):
+            assert found[first, second] == pytest.approx(cov[i, j] / (se[i] * se[j]), abs=1e-5)
+    rows = glm.adjusted_predictions(spark, fit).collect()
+    assert len(rows) == 4
+    for r in rows:
+        arm, available = float(r.arm), float(r.statement == "available")
+        at = np.array([1, 0, arm, available, arm * available, 0])
+        ends = at @ b + np.array([0, -1, 1]) * 1.959964 * np.sqrt(at @ cov @ at)
+        assert np.allclose([r.probability, r.lower, r.upper], 1 / (1 + np.exp(-ends)), rtol=1e-5)
+
+
 def test_collapsed_cells_keep_all_rows(spark, data):
     df, pdf = data
     c = cells(df, ModelSpec("m")).agg({"n": "sum", "s": "sum"}).collect()[0]

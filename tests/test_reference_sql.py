@@ -31,7 +31,8 @@ ODD_NAMES = ["cohort_extract", "statement_versions", "exposure_table", "event_in
              "event_quarantine", "flatten_participant_responses", "response_validation",
              "log_payload_check", "log_double_writes", "log_double_write_rows",
              "views_per_hour_by_visitor", "hourly_views_gap_filled",
-             "item_daily_summary", "single_viewer_frame"]
+             "item_daily_summary", "single_viewer_frame", "exclusion_flow",
+             "stream_watermark_drops"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)

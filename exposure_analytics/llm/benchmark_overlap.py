@@ -6,8 +6,9 @@ Windows and items are embedded by random walks (CGK): a pointer reads the same
 word or the next one as a coin tossed for the word says, so two sequences that
 differ by a few edits fall into step again and their walks differ in few
 places, whatever was shifted.  Hashes of a few sampled places bring similar
-ones together; enough independent walks reach the target recall.  The edit
-distance of every match is then computed exactly.
+ones together; enough independent walks reach the target recall.  Long walks
+stay out of step for longer, so long items get more of them.  The edit distance
+of every match is then computed exactly.
 """
 
 from __future__ import annotations
@@ -24,17 +25,24 @@ from .words import Words, mix, sequence_keys, word_blocks
 
 EDITS = 0.2
 SAMPLED = 2  # places of a walk in one hash
-AGREEMENT = 0.45  # share of places alike at the allowed distance
 RECALL = 0.99
 HASHES_EACH = 6
 MIN_WORDS = 8
 _SLOTS = 1 << 24
 _CELLS = 100_000  # words compared side by side
+_HELD = 2_000_000  # words of windows held at once
 
 
-def hashes_needed(recall: float = RECALL) -> int:
-    """Samples after which a pair has met with this probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT ** SAMPLED))
+def hashes_needed(length: int, recall: float = RECALL) -> int:
+    """Hashes after which an item of ``length`` words has met a window at the
+    allowed distance with this probability.
+
+    Hashes of one walk succeed or fail together, so whole walks are counted.
+    By measurements on pairs of 8 to 1,600 words, with words replaced or with
+    words left out and put in, ``n`` walks all miss with a probability of about
+    ``exp(-n / (0.9 + length / 110))``.
+    """
+    return HASHES_EACH * math.ceil(-math.log(1 - recall) * (0.9 + length / 110))
 
 
 def walk_hashes(key: np.ndarray, start: np.ndarray, length: int, hashes: int) -> np.ndarray:
@@ -79,7 +87,7 @@ def _pair_slots(key: np.ndarray, length: int) -> np.ndarray:
     return (mix(sequence_keys(key, 2) + np.uint64(length)) % np.uint64(_SLOTS)).astype(np.int64)
 
 
-def benchmark_items(benchmark: DataFrame, count: int) -> DataFrame:
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """(item_id, keys, hashes, slots) of every item of ``MIN_WORDS`` or more."""
 
     def embed(batches):
@@ -92,8 +100,8 @@ def benchmark_items(benchmark: DataFrame, count: int) -> DataFrame:
                         continue
                     rows.append(i + words.low)
                     keys.append(key.view(np.int64))
-                    hashes.append(walk_hashes(key, np.zeros(1, np.int64), len(key), count)[:, 0]
-                                  .view(np.int64))
+                    hashes.append(walk_hashes(key, np.zeros(1, np.int64), len(key),
+                                              hashes_needed(len(key)))[:, 0].view(np.int64))
                     slots.append(np.concatenate((_pair_slots(key, 0), _pair_slots(key, len(key)))))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -131,7 +139,7 @@ def _likely_windows(words: Words, lengths: list[int], pairs: np.ndarray):
         start = np.flatnonzero(known[length - 1:-1] - known[:-length] >= enough)
         row = np.searchsorted(words.first, start, "right") - 1
         start = start[start + length <= words.first[row + 1]]
-        for part in np.array_split(start, len(start) // 10000 + 1):
+        for part in np.array_split(start, len(start) * max(length, 200) // _HELD + 1):
             inside = words.key[part[:, None] + np.arange(length)].ravel()
             own = np.zeros(len(inside), np.int32)
             own[:-1] = _filled(pairs, _pair_slots(inside, length))
@@ -150,38 +158,53 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document or item gives one row.
     """
     stages = Stages(docs.sparkSession, "benchmark-overlap")
-    spark, count = docs.sparkSession, hashes_needed()
-    items = stages.save(benchmark_items(benchmark.where("item_id is not null"), count), "items")
+    spark = docs.sparkSession
+    items = stages.save(benchmark_items(benchmark.where("item_id is not null")), "items")
     lengths = [r[0] for r in items.select(F.size("keys").alias("n")).distinct().sort("n").collect()]
     shared = spark.sparkContext.broadcast((_bitmap(items, "slots"), _bitmap(items, "hashes")))
 
     def find(batches):
         pairs, hashes = shared.value
+        longs = pa.list_(pa.int64())
+
+        def table(ids, rows, starts, sizes, found, windows):
+            return pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
+                 pa.array(sizes, pa.int64()), pa.array(found, longs), pa.array(windows, longs)],
+                names=["doc_id", "start", "words", "hashes", "window"])
+
         for batch in batches:
-            rows, starts, sizes, found, windows = [], [], [], [], []
+            made, held = ([], [], [], [], []), 0
             for words in word_blocks(batch.column(1), lower=True):
                 for start, length in _likely_windows(words, lengths, pairs):
-                    met = walk_hashes(words.key, start, length, count).view(np.int64)
+                    met = walk_hashes(words.key, start, length, hashes_needed(length)).view(np.int64)
                     filled = _filled(hashes, met % _SLOTS)
                     row = np.searchsorted(words.first, start, "right") - 1
                     for at in np.flatnonzero(filled.any(axis=0)):
-                        rows.append(row[at] + words.low)
-                        starts.append(start[at] - words.first[row[at]])
-                        sizes.append(length)
-                        found.append(met[filled[:, at], at])
-                        windows.append(words.key[start[at]:start[at] + length].view(np.int64))
-            longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
-                 pa.array(sizes, pa.int64()), pa.array(found, longs), pa.array(windows, longs)],
-                names=["doc_id", "start", "words", "hashes", "window"])
-
-    met = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, start long, words long, hashes array<long>, window array<long>")
-    met = met.select("doc_id", "start", "words", "window", F.explode("hashes").alias("hash"))
-    by_hash = items.select("item_id", "keys", F.explode("hashes").alias("hash"))
-    pairs = met.join(by_hash, "hash").where(F.size("keys") == F.col("words")).select(
-        "doc_id", "item_id", "start", "words", "window", "keys").distinct()
+                        window = words.key[start[at]:start[at] + length].view(np.int64)
+                        for column, value in zip(made, (
+                                row[at] + words.low, start[at] - words.first[row[at]], length,
+                                met[filled[:, at], at], window)):
+                            column.append(value)
+                        held += length
+                    if held > _HELD:
+                        yield table(batch.column(0), *made)
+                        made, held = ([], [], [], [], []), 0
+            yield table(batch.column(0), *made)
+
+    # Windows and items meet by hash alone; their words, which may be many, are
+    # added once for each pair.
+    windows = stages.save(
+        docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+            find, "doc_id long, start long, words long, hashes array<long>, window array<long>")
+        .withColumn("window_id", F.monotonically_increasing_id()), "windows")
+    by_hash = items.select(
+        "item_id", F.size("keys").alias("words"), F.explode("hashes").alias("hash"))
+    pairs = windows.select("window_id", "words", F.explode("hashes").alias("hash")).join(
+        by_hash, ["hash", "words"]).select("window_id", "item_id").distinct()
+    pairs = pairs.join(windows, "window_id").join(items, "item_id").where(
+        F.size("keys") == F.col("words")).select(
+            "doc_id", "item_id", "start", "words", "window", "keys")
 
     def verify(batches):
         for batch in batches:

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
-from made_texts import prose
+from made_texts import changed, prose
 
 from exposure_analytics.llm.benchmark_overlap import edit_distances, find_benchmark_items
 
@@ -40,6 +40,18 @@ def test_edited_items_are_found_and_clean_documents_left_alone(spark):
     assert find_benchmark_items(docs, docs.limit(0).select("item_id", "text")).count() == 0
 
 
+def test_long_items_are_found_at_the_full_allowed_distance(spark):
+    rng = np.random.default_rng(31)
+    items = [(i, prose(rng, n)) for i, n in enumerate([50, 100, 200, 400, 800] * 40)]
+    docs = [(i, f"{prose(rng, 20)} {changed(rng, text, len(text.split()) // 5)} {prose(rng, 20)}")
+            for i, text in items]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert pairs <= {(i, i) for i, _ in items}
+    assert len(pairs) >= 0.98 * len(items)
+
+
 def test_edit_distances():
     def plain(a, b):
         row = list(range(len(b) + 1))

@@ -8,7 +8,8 @@ differ by a few edits fall into step again and their walks differ in few
 places, whatever was shifted.  Hashes of a few sampled places bring similar
 ones together; enough independent walks reach the target recall.  Long walks
 stay out of step for longer, so long items get more of them.  The edit distance
-of every match is then computed exactly.
+of every match is then computed exactly.  Items of a few words leave no room for
+edits and are looked up by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ EDITS = 0.2
 SAMPLED = 2  # places of a walk in one hash
 RECALL = 0.99
 HASHES_EACH = 6
-MIN_WORDS = 8
+EDITED_WORDS = 8  # shorter items match word for word only
 _SLOTS = 1 << 24
 _CELLS = 100_000  # words compared side by side
 _HELD = 2_000_000  # words of windows held at once
@@ -69,6 +70,17 @@ def walk_hashes(key: np.ndarray, start: np.ndarray, length: int, hashes: int) ->
     return found
 
 
+def edits_allowed(length: int) -> int:
+    return int(EDITS * length) if length >= EDITED_WORDS else 0
+
+
+def window_hashes(key: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """The hashes by which windows meet items of ``length`` words."""
+    if length < EDITED_WORDS:
+        return sequence_keys(key, length)[start][None]
+    return walk_hashes(key, start, length, hashes_needed(length))
+
+
 def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Words to insert, delete or replace to make each row of ``b`` of the same
     row of ``a``."""
@@ -88,7 +100,7 @@ def _pair_slots(key: np.ndarray, length: int) -> np.ndarray:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """(item_id, keys, hashes, slots) of every item of ``MIN_WORDS`` or more."""
+    """(item_id, keys, hashes, slots) of every item that has words."""
 
     def embed(batches):
         for batch in batches:
@@ -96,12 +108,12 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
             for words in word_blocks(batch.column(1), lower=True):
                 for i in range(words.high - words.low):
                     key = words.key[words.first[i]:words.first[i + 1]]
-                    if len(key) < MIN_WORDS:
+                    if not len(key):
                         continue
                     rows.append(i + words.low)
                     keys.append(key.view(np.int64))
-                    hashes.append(walk_hashes(key, np.zeros(1, np.int64), len(key),
-                                              hashes_needed(len(key)))[:, 0].view(np.int64))
+                    hashes.append(window_hashes(key, np.zeros(1, np.int64), len(key))[:, 0]
+                                  .view(np.int64))
                     slots.append(np.concatenate((_pair_slots(key, 0), _pair_slots(key, len(key)))))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -135,7 +147,7 @@ def _likely_windows(words: Words, lengths: list[int], pairs: np.ndarray):
     known = np.zeros(len(words.key) + 1, np.int32)
     np.cumsum(_filled(pairs, _pair_slots(words.key, 0)), out=known[1:len(words.key)])
     for length in lengths:
-        enough = length - 1 - 2 * int(EDITS * length)
+        enough = length - 1 - 2 * edits_allowed(length)
         start = np.flatnonzero(known[length - 1:-1] - known[:-length] >= enough)
         row = np.searchsorted(words.first, start, "right") - 1
         start = start[start + length <= words.first[row + 1]]
@@ -153,9 +165,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     word at which the best match starts), words and edits.
 
     ``benchmark`` has item_id and text.  A-Z count as a-z.  Items with fewer
-    than eight words are too common to tell anything and match nothing, as do
-    null texts.  Rows without doc_id or item_id are left out; a repeated
-    document or item gives one row.
+    than eight words match word for word only; ``words`` tells them apart, as
+    the shortest are common in any text.  Texts without words match nothing.
+    Rows without doc_id or item_id are left out; a repeated document or item
+    gives one row.
     """
     stages = Stages(docs.sparkSession, "benchmark-overlap")
     spark = docs.sparkSession
@@ -177,10 +190,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             made, held = ([], [], [], [], []), 0
             for words in word_blocks(batch.column(1), lower=True):
                 for start, length in _likely_windows(words, lengths, pairs):
-                    met = walk_hashes(words.key, start, length, hashes_needed(length)).view(np.int64)
+                    met = window_hashes(words.key, start, length).view(np.int64)
                     filled = _filled(hashes, met % _SLOTS)
                     row = np.searchsorted(words.first, start, "right") - 1
-                    for at in np.flatnonzero(filled.any(axis=0)):
+                    likely = np.flatnonzero(filled.any(axis=0))
+                    if length < EDITED_WORDS:  # alike, so the first of a document is the best
+                        likely = likely[np.unique(np.stack((row[likely], met[0, likely])), axis=1,
+                                                  return_index=True)[1]]
+                    for at in likely:
                         window = words.key[start[at]:start[at] + length].view(np.int64)
                         for column, value in zip(made, (
                                 row[at] + words.low, start[at] - words.first[row[at]], length,
@@ -222,7 +239,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     near = pairs.mapInArrow(
         verify, "doc_id long, item_id long, start long, words long, edits long").where(
-            F.col("edits") <= F.floor(F.col("words") * EDITS))
+            F.col("edits") <= F.when(F.col("words") < EDITED_WORDS, 0).otherwise(
+                F.floor(F.col("words") * EDITS)))
     return near.groupBy("doc_id", "item_id").agg(
         F.min(F.struct("edits", "start", "words")).alias("best")).select(
             "doc_id", "item_id", "best.start", "best.words", "best.edits")

@@ -52,6 +52,18 @@ def test_long_items_are_found_at_the_full_allowed_distance(spark):
     assert len(pairs) >= 0.98 * len(items)
 
 
+def test_items_of_a_few_words_match_word_for_word(spark):
+    items = [(1, "Who wrote Emma"), (2, "entropy"), (3, "name the largest moon of Saturn now"),
+             (4, " "), (5, "who wrote emma")]
+    docs = [(1, "a quiz: who  WROTE emma ? and who wrote emma"), (2, "Entropy"),
+            (3, "name the largest moon of Jupiter now"), (4, "who wrote"), (5, "Emma who wrote"),
+            (6, "so name the largest moon of Saturn now entropy grows entropy")]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 2, 3, 0), (1, 5, 2, 3, 0), (2, 2, 0, 1, 0), (6, 2, 8, 1, 0), (6, 3, 1, 7, 0)]
+
+
 def test_edit_distances():
     def plain(a, b):
         row = list(range(len(b) + 1))

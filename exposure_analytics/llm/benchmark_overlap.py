@@ -2,6 +2,7 @@
 
 An item leaks into a document if a window of as many words as the item is
 within ``EDITS`` of its words, counted in inserted, deleted or replaced words.
+A document shorter than the item is compared as a whole.
 Windows and items are embedded by random walks (CGK): a pointer reads the same
 word or the next one as a coin tossed for the word says, so two sequences that
 differ by a few edits fall into step again and their walks differ in few
@@ -9,7 +10,9 @@ places, whatever was shifted.  Hashes of a few sampled places bring similar
 ones together; enough independent walks reach the target recall.  Long walks
 stay out of step for longer, so long items get more of them.  The edit distance
 of every match is then computed exactly.  Items of a few words leave no room for
-edits and are looked up by the hash of all their words.
+edits and are looked up by the hash of all their words.  Documents shorter than
+an item lack words, which puts walks out of step for good; they meet it by a
+piece that no edit touched.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +85,14 @@ def window_hashes(key: np.ndarray, start: np.ndarray, length: int) -> np.ndarray
     return walk_hashes(key, start, length, hashes_needed(length))
 
 
+def piece_hashes(key: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+    """Hashes of the pieces that start at each word, and the words in a piece.
+    An item of ``length`` words has one piece more than edits are allowed, so
+    one at least stays whole."""
+    size = length // (edits_allowed(length) + 1)
+    return mix(sequence_keys(key, size) + np.uint64(length)), size
+
+
 def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Words to insert, delete or replace to make each row of ``b`` of the same
     row of ``a``."""
@@ -112,8 +124,10 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
                         continue
                     rows.append(i + words.low)
                     keys.append(key.view(np.int64))
-                    hashes.append(window_hashes(key, np.zeros(1, np.int64), len(key))[:, 0]
-                                  .view(np.int64))
+                    pieces, size = piece_hashes(key, len(key))
+                    pieces = pieces[::size][:edits_allowed(len(key)) + 1]
+                    whole = window_hashes(key, np.zeros(1, np.int64), len(key))[:, 0]
+                    hashes.append(np.concatenate((whole, pieces)).view(np.int64))
                     slots.append(np.concatenate((_pair_slots(key, 0), _pair_slots(key, len(key)))))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -141,13 +155,16 @@ def _filled(packed: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (packed[slots >> 6] >> (slots & 63)) & 1 == 1
 
 
-def _likely_windows(words: Words, lengths: list[int], pairs: np.ndarray):
-    """(starts, length) of the windows of a block that may hold an item.  An
-    edit changes two pairs of words at most, so the others must be an item's."""
-    known = np.zeros(len(words.key) + 1, np.int32)
-    np.cumsum(_filled(pairs, _pair_slots(words.key, 0)), out=known[1:len(words.key)])
+def _pairs_needed(length: int) -> int:
+    """Pairs of words that a match shares with its item: an edit changes two at
+    most, and a word left out one."""
+    return length - 1 - 2 * edits_allowed(length)
+
+
+def _likely_windows(words: Words, lengths: list[int], pairs: np.ndarray, known: np.ndarray):
+    """(starts, length) of the windows of a block that may hold an item."""
     for length in lengths:
-        enough = length - 1 - 2 * edits_allowed(length)
+        enough = _pairs_needed(length)
         start = np.flatnonzero(known[length - 1:-1] - known[:-length] >= enough)
         row = np.searchsorted(words.first, start, "right") - 1
         start = start[start + length <= words.first[row + 1]]
@@ -160,9 +177,36 @@ def _likely_windows(words: Words, lengths: list[int], pairs: np.ndarray):
                 yield part, length
 
 
+def _meeting_windows(words: Words, lengths: list[int], pairs: np.ndarray, hashes: np.ndarray):
+    """(row, start, end, length, hashes) of the windows of a block that meet
+    items of ``length`` words."""
+    known = np.zeros(len(words.key) + 1, np.int32)
+    np.cumsum(_filled(pairs, _pair_slots(words.key, 0)), out=known[1:len(words.key)])
+    for start, length in _likely_windows(words, lengths, pairs, known):
+        met = window_hashes(words.key, start, length).view(np.int64)
+        filled = _filled(hashes, met % _SLOTS)
+        row = np.searchsorted(words.first, start, "right") - 1
+        likely = np.flatnonzero(filled.any(axis=0))
+        if length < EDITED_WORDS:  # alike, so the first of a document is the best
+            likely = likely[np.unique(np.stack((row[likely], met[0, likely])), axis=1,
+                                      return_index=True)[1]]
+        for at in likely:
+            yield row[at], start[at], start[at] + length, length, met[filled[:, at], at]
+    size = np.diff(words.first)
+    for length in lengths:
+        short = np.flatnonzero((size < length) & (size >= length - edits_allowed(length)))
+        shared = known[words.first[short + 1] - 1] - known[words.first[short]]
+        for row in short[shared >= _pairs_needed(length)]:
+            start, end = words.first[row], words.first[row + 1]
+            met = piece_hashes(words.key[start:end], length)[0].view(np.int64)
+            met = met[_filled(hashes, met % _SLOTS)]
+            if len(met):
+                yield row, start, end, length, met
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark item that a document holds: doc_id, item_id, start (the
-    word at which the best match starts), words and edits.
+    word at which the best match starts), words (of the match) and edits.
 
     ``benchmark`` has item_id and text.  A-Z count as a-z.  Items with fewer
     than eight words match word for word only; ``words`` tells them apart, as
@@ -189,21 +233,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             made, held = ([], [], [], [], []), 0
             for words in word_blocks(batch.column(1), lower=True):
-                for start, length in _likely_windows(words, lengths, pairs):
-                    met = window_hashes(words.key, start, length).view(np.int64)
-                    filled = _filled(hashes, met % _SLOTS)
-                    row = np.searchsorted(words.first, start, "right") - 1
-                    likely = np.flatnonzero(filled.any(axis=0))
-                    if length < EDITED_WORDS:  # alike, so the first of a document is the best
-                        likely = likely[np.unique(np.stack((row[likely], met[0, likely])), axis=1,
-                                                  return_index=True)[1]]
-                    for at in likely:
-                        window = words.key[start[at]:start[at] + length].view(np.int64)
-                        for column, value in zip(made, (
-                                row[at] + words.low, start[at] - words.first[row[at]], length,
-                                met[filled[:, at], at], window)):
-                            column.append(value)
-                        held += length
+                for row, start, end, length, met in _meeting_windows(words, lengths, pairs, hashes):
+                    for column, value in zip(made, (
+                            row + words.low, start - words.first[row], length, met,
+                            words.key[start:end].view(np.int64))):
+                        column.append(value)
+                    held += length
                     if held > _HELD:
                         yield table(batch.column(0), *made)
                         made, held = ([], [], [], [], []), 0
@@ -221,26 +256,27 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         by_hash, ["hash", "words"]).select("window_id", "item_id").distinct()
     pairs = pairs.join(windows, "window_id").join(items, "item_id").where(
         F.size("keys") == F.col("words")).select(
-            "doc_id", "item_id", "start", "words", "window", "keys")
+            "doc_id", "item_id", "start", F.size("window").cast("long").alias("words"),
+            F.when(F.col("words") < EDITED_WORDS, 0).otherwise(F.floor(F.col("words") * EDITS))
+            .cast("long").alias("allowed"), "window", "keys")
 
     def verify(batches):
         for batch in batches:
-            sizes = batch.column(3).to_numpy()
-            edits = np.zeros(len(sizes), np.int64)
-            for size in np.unique(sizes):  # a window is as long as its item
-                rows = np.flatnonzero(sizes == size)
-                for part in np.array_split(rows, len(rows) * int(size) // _CELLS + 1):
-                    a, b = (batch.column(i).take(pa.array(part)).flatten().to_numpy()
-                            .reshape(len(part), size) for i in (4, 5))
+            windows, items = batch.column(5), batch.column(6)
+            sizes = np.stack([pc.list_value_length(x).to_numpy() for x in (windows, items)])
+            edits = np.zeros(len(windows), np.int64)
+            for size in np.unique(sizes, axis=1).T:
+                rows = np.flatnonzero((sizes == size[:, None]).all(axis=0))
+                for part in np.array_split(rows, len(rows) * int(size[1]) // _CELLS + 1):
+                    a, b = (x.take(pa.array(part)).flatten().to_numpy().reshape(len(part), n)
+                            for x, n in zip((windows, items), size))
                     edits[part] = edit_distances(a, b)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array(edits, pa.int64())],
-                names=["doc_id", "item_id", "start", "words", "edits"])
+                [*batch.columns[:5], pa.array(edits, pa.int64())],
+                names=["doc_id", "item_id", "start", "words", "allowed", "edits"])
 
-    near = pairs.mapInArrow(
-        verify, "doc_id long, item_id long, start long, words long, edits long").where(
-            F.col("edits") <= F.when(F.col("words") < EDITED_WORDS, 0).otherwise(
-                F.floor(F.col("words") * EDITS)))
+    near = pairs.mapInArrow(verify, "doc_id long, item_id long, start long, words long, "
+                            "allowed long, edits long").where("edits <= allowed")
     return near.groupBy("doc_id", "item_id").agg(
         F.min(F.struct("edits", "start", "words")).alias("best")).select(
             "doc_id", "item_id", "best.start", "best.words", "best.edits")

@@ -64,6 +64,25 @@ def test_items_of_a_few_words_match_word_for_word(spark):
         (1, 1, 2, 3, 0), (1, 5, 2, 3, 0), (2, 2, 0, 1, 0), (6, 2, 8, 1, 0), (6, 3, 1, 7, 0)]
 
 
+def test_documents_shorter_than_the_item_are_compared_whole(spark):
+    rng = np.random.default_rng(8)
+    items = [(i, prose(rng, n)) for i, n in enumerate([8, 10, 20, 40, 59, 300] * 5)]
+    docs, near = [], {}
+    for i, text in items:
+        found = text.split()
+        most = len(found) // 5
+        for left_out in (1, most, most + 1):
+            gone = set(rng.choice(len(found), left_out, replace=False).tolist())
+            docs.append((len(docs), " ".join(w for k, w in enumerate(found) if k not in gone)))
+            if left_out <= most:
+                near[docs[-1][0], i] = (0, len(found) - left_out, left_out)
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id): (r.start, r.words, r.edits) for r in found.collect()}
+    assert found.items() <= near.items()
+    assert len(found) >= 0.98 * len(near)
+
+
 def test_edit_distances():
     def plain(a, b):
         row = list(range(len(b) + 1))

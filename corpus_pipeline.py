@@ -27,18 +27,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-duplicates, and one row
-    of each doc_id.  Documents without doc_id stay."""
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return left
-    repeated = repeated.select("doc_id")
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        left.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
-        .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    """Keep the smallest doc_id of each group of near-duplicates.  Texts that
+    share a doc_id are judged one by one, and rows that repeat both are one.
+    Documents without doc_id stay."""
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # numbers in the order of doc_id, one for each text
+    texts = Stages(spark, "corpus-texts").save(
+        named.groupBy("doc_id", F.xxhash64("text").alias("text_key"))
+        .agg(F.min(F.struct(*docs.columns)).alias("row")).orderBy("doc_id", "text_key")
+        .select("row", F.monotonically_increasing_id().alias("number")), "texts")
+    groups = near_duplicate_groups(texts.select(F.col("number").alias("doc_id"), "row.text"))
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("number"))
+    return texts.join(dropped, "number", "left_anti").select("row.*").unionByName(
+        docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +56,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item, edited or not."""
-    leaks = find_benchmark_items(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(
-        *docs.columns)
+    # texts that share a doc_id are judged one by one
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(),
+                                           F.xxhash64("doc_id", "text")))
+    leaks = find_benchmark_items(keyed.select(F.col("_key").alias("doc_id"), "text"),
+                                 table(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key",
+                      "left_anti").select(*docs.columns)
 
 
 def repeat_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,3 +40,17 @@ def test_each_stage_does_its_part_and_clean_documents_stay(spark, tmp_path):
     assert set(kept["repeated passages"]) - set(kept["benchmark leaks"]) == {2004}
     assert {*clean, 2002, 2003, 3000, 3001, None} <= set(kept["benchmark leaks"])
     assert set(kept["source mix"]) <= set(kept["benchmark leaks"])
+
+
+def test_texts_that_share_a_doc_id_are_judged_one_by_one(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    a, b, c, d, e, item = (prose(rng, 120) for _ in range(6))
+    rows = [(1, a), (2, changed(rng, a, 1)), (2, b), (3, c), (3, d), (3, d), (4, e), (None, a),
+            (5, f"{b[:300]} {item}"), (5, prose(rng, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted({*rows} - {rows[1]}, key=str)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(rows[:8] + rows[9:], key=str)

@@ -14,13 +14,16 @@ from exposure_analytics.session import prepare
 from .benchmark_overlap import find_benchmark_items
 from .chat import format_conversations, read_conversations, reply_paths, threads
 from .language_model import score_texts, train_language_model
+from .merkle import build_manifest, folded, leaf_digest, proof_digest
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_groups
+from .periodic_runs import collapse_runs
 from .repeated_passages import remove_repeated_passages
 from .revisits import resolve_revisits
 from .token_counts import count_tokens, read_pieces
 from .toxicity import score_toxicity, train_toxicity
 from .vector_duplicates import near_duplicate_vectors
+from .virtual_slots import shard_documents
 
 TOXIC = 0.7
 
@@ -112,3 +115,46 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mix_sources(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of near equal bytes, with each document's place in its shard."""
+    return shard_documents(table(spark, folder, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot")
+
+
+def proved_documents(docs: DataFrame) -> DataFrame:
+    """Check received copies of documents against the root of the originals.
+    ``docs`` has the original columns and ``received``, a struct of the copy's."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    manifest = build_manifest(docs.select(
+        F.col("lang").alias("tree"),
+        F.struct("doc_id", leaf_digest(*[F.col("received")[c] for c in fields])
+                 .alias("received")).alias("item"),
+        leaf_digest(*[F.col(c) for c in fields]).alias("digest")))
+    root = F.lit(manifest.root)
+    return (manifest.proofs()
+            .withColumn("folded_root", folded(F.col("item.received"), F.col("steps")))
+            .select("item.doc_id", F.col("digest").alias("leaf"),
+                    F.col("group_digest").alias("subroot"), root.alias("root"),
+                    proof_digest(F.col("steps")).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == root).alias("verified")))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the one with the most
+    repetitions, and digests of all runs and of the text without them."""
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(
+        ",", r["start"], r["length"], r["period"])), "\n")
+    return (collapse_runs(docs)
+            .withColumn("best", F.array_min(F.transform("runs", lambda r: F.struct(
+                (-r["length"] / r["period"]).alias("order"), r["start"].alias("start"),
+                r["period"].alias("period"), r["length"].alias("length")))))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start",
+                    "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n")))
+                           .otherwise(""), 256).alias("runs_sha256"),
+                    F.sha2("text", 256).alias("collapsed_sha256")))

@@ -4,6 +4,9 @@ cohort extract, the analysis table, the clean event table) also write it."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from .models import glm
 from .models import multilevel as ML
 from .models import suite as Q
 from .models.design import BLINDED_TERMS, FIXED_TERMS, ModelSpec
+from .models.fits import StudyPrior
 from .plans import cohort as C
 from .plans import exposure as X
 from .plans import features as P
@@ -442,6 +446,54 @@ def provider_interaction_fit(spark: SparkSession, root: str) -> DataFrame:
     return _multilevel(spark, root, "provider_interaction", (Q.ITEM_ARM, Q.PROVIDER_CELLS))
 
 
+# The study's multilevel models of single viewers, from the plainest on.
+STUDY_MODELS = {
+    "item": (Q.ITEM,),
+    "provider": (Q.ITEM, Q.PROVIDER),
+    "slopes": (Q.ITEM_ARM, Q.PROVIDER),
+    "interaction": (Q.ITEM_ARM, Q.PROVIDER_CELLS),
+}
+
+
+def _study_fits(spark: SparkSession, frame: DataFrame) -> dict:
+    """All of STUDY_MODELS; their small jobs run side by side."""
+    with ThreadPoolExecutor(max_workers=len(STUDY_MODELS)) as pool:
+        fits = pool.map(lambda m: ML.fit(spark, frame, ModelSpec(m[0], factors=m[1])),
+                        STUDY_MODELS.items())
+        return dict(zip(STUDY_MODELS, fits))
+
+
+def mixed_adjusted_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted conversion per arm and statement from each multilevel model,
+    for an item and a provider without effects of their own."""
+    s = Study(spark, root)
+    fits = _study_fits(spark, s.write_table("single_viewers", s.single_viewers()))
+    parts = [glm.adjusted_predictions(spark, fit).select(F.lit(name).alias("model"), "*")
+             for name, fit in fits.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def prior_random_intercept_fit(spark: SparkSession, root: str) -> DataFrame:
+    """The model with an intercept per item at its posterior mode under the
+    study's priors."""
+    s = Study(spark, root)
+    return ML.summary(spark, ML.fit(spark, s.single_viewers(),
+                                    ModelSpec("prior_random_intercept", factors=(Q.ITEM,)),
+                                    prior=StudyPrior()))
+
+
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed-effects and multilevel models ranked by WAIC over the same
+    rows, those with a provider."""
+    s = Study(spark, root)
+    frame = s.write_table("single_viewers", s.single_viewers().where("provider IS NOT NULL"))
+    fits = {"logistic": glm.fit(frame, ModelSpec("logistic")), **_study_fits(spark, frame)}
+    design = ModelSpec("design", factors=STUDY_MODELS["interaction"])
+    terms = reduce(DataFrame.unionByName, [K.likelihood_terms(fit, frame, design, name)
+                                           for name, fit in fits.items()])
+    return K.model_comparison(s.write_table("likelihood_terms", terms))
+
+
 def waic(spark: SparkSession, root: str) -> DataFrame:
     """WAIC of the fixed-effects, random-intercept and nested models on the
     single viewers (the same rows, so the values are comparable)."""
@@ -467,9 +519,10 @@ def predictive_check(spark: SparkSession, root: str) -> DataFrame:
 
 def blinded_analysis_table(spark: SparkSession, root: str) -> DataFrame:
     s = Study(spark, root)
-    return s.write_table("blinded_analysis_table", Q.blinded_table(s.exposures(), s.cohort()))
+    return s.write_table("blinded_analysis_table", Q.blinded_table(
+        s.exposures(), s.cohort(), Q.blinding_key(spark)))
 
 
 def model_suite(spark: SparkSession, root: str) -> DataFrame:
     s = Study(spark, root)
-    return Q.run_suite(spark, s.exposures(), s.cohort())
+    return Q.run_suite(spark, s.exposures(), s.cohort(), Q.blinding_key(spark), s.write_table)

@@ -42,6 +42,10 @@ class Factor:
         return ["intercept", *self.slopes]
 
 
+# Grouping columns whose groups hold whole items.
+HOLDS_ITEMS = ("provider",)
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     name: str
@@ -51,6 +55,14 @@ class ModelSpec:
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 
+def is_nested(spec: ModelSpec) -> bool:
+    """Whether the model has one factor, or a second one that holds whole
+    groups of the first."""
+    first, *further = spec.factors
+    return not further or (len(further) == 1 and first.key == "guid"
+                           and further[0].key in HOLDS_ITEMS)
+
+
 def term_column(term: str) -> Column:
     return TERM_SOURCES[term]()
 

@@ -35,6 +35,16 @@ def is_json_object(c: str | Column) -> Column:
     return F.json_object_keys(col_of(c)).isNotNull()
 
 
+def is_json(c: str | Column) -> Column:
+    """True when the text is one complete JSON value of any type.  Inside an
+    array and inside an object it must be a single element, which no trailing
+    text survives."""
+    c = col_of(c)
+    return F.coalesce(
+        (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull(), F.lit(False))
+
+
 def json_value(c: str | Column, key: str = "value") -> Column:
     """Text of a top-level key of a JSON object; NULL if the text is invalid,
     the key is missing or its value is JSON null."""

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,13 @@ def identity_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return Study(spark, root).crosswalk()
 
 
+def reader_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    step = count()
+    return X.reader_identity_groups(
+        s.crosswalk(), lambda df, name: s.write_table(f"{name}_{next(step)}", df))
+
+
 def stitched_activity(spark: SparkSession, root: str) -> DataFrame:
     s = Study(spark, root)
     return X.stitched_activity(s.in_window(), s.crosswalk())
@@ -236,6 +244,67 @@ def first_view_minute_drill_down(spark: SparkSession, root: str) -> DataFrame:
     return G.drill_down(ev, windows, "view", "visitor", "hour", "minute")
 
 
+# Every histogram of the study: kind of event, population and grain.
+HISTOGRAMS = {
+    "views_per_hour_by_visitor": ("view", "visitor", "hour"),
+    "views_per_minute_by_visitor": ("view", "visitor", "minute"),
+    "views_per_second_by_visitor": ("view", "visitor", "second"),
+    "downloads_per_hour_by_visitor": ("download", "visitor", "hour"),
+    "downloads_per_second_by_visitor": ("download", "visitor", "second"),
+    "downloads_per_hour_by_item": ("download", "item", "hour"),
+    "downloads_per_minute_by_item": ("download", "item", "minute"),
+    "downloads_per_second_by_item": ("download", "item", "second"),
+    "views_per_hour_by_account": ("view", "account", "hour"),
+    "views_per_second_by_account": ("view", "account", "second"),
+    "downloads_per_hour_by_account": ("download", "account", "hour"),
+    "downloads_per_second_by_account": ("download", "account", "second"),
+}
+
+
+def _written_histograms(s: Study, names) -> dict[str, DataFrame]:
+    """Write histograms, all summed from one table of counts per second, so
+    that the event log is read once."""
+    counts = s.write_table("second_counts", G.second_counts(
+        X.window_events(s.events(), s.eligible(), s.cfg)))
+    return {name: s.write_table(name, G.histogram_of_counts(counts, *HISTOGRAMS[name]))
+            for name in names}
+
+
+def exposure_table_from_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """The analysis table as the study built it: from five stored histograms
+    and the crosswalk, without looking at an event again."""
+    s = Study(spark, root)
+    stored = _written_histograms(s, [
+        "views_per_second_by_visitor", "views_per_second_by_account",
+        "downloads_per_second_by_visitor", "downloads_per_second_by_account",
+        "downloads_per_second_by_item"])
+    crosswalk = s.write_table("identity_crosswalk", s.crosswalk())
+    return X.exposures_of_histograms(
+        *stored.values(), crosswalk, s.eligible(), s.contributor_pairs(), s.versions(), s.cfg,
+        materialize=lambda df: s.write_table("first_exposures", df))
+
+
+def study_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write every file that the study keeps between its steps, then the
+    manifest of what each holds; without a manifest, a run is incomplete."""
+    s = Study(spark, root)
+    files = {"cohort_extract": s.cohort(),
+             "contributor_pairs": s.write_table("contributor_pairs", s.contributor_pairs()),
+             "eligible_items": s.write_table("eligible_items", s.eligible()),
+             "identity_crosswalk": s.write_table("identity_crosswalk", s.crosswalk()),
+             "exposure_table": s.exposures(), **_written_histograms(s, HISTOGRAMS)}
+    entries = []
+    for name, table in files.items():
+        item = next((F.col(c) for c in ("guid", "preprint_guid", "item_id")
+                     if c in table.columns), None)
+        events = F.coalesce(F.sum("n"), F.lit(0)) if name in HISTOGRAMS else F.lit(None)
+        entries.append(table.agg(
+            F.lit(name).alias("file"), F.count(F.lit(1)).alias("rows"),
+            (F.lit(None) if item is None else F.count_distinct(item)).cast("bigint").alias("items"),
+            events.cast("bigint").alias("events")))
+    return s.write_table("manifest", reduce(DataFrame.unionByName, entries))
+
+
 # -- stored search replies ----------------------------------------------------------
 def flatten_participant_responses(spark: SparkSession, root: str) -> DataFrame:
     return S.flatten_participant_responses(Study(spark, root).tables.search_responses)
@@ -253,6 +322,14 @@ def response_validation(spark: SparkSession, root: str) -> DataFrame:
     return S.response_validation(Study(spark, root).tables.search_responses)
 
 
+def pull_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored replies are missing, unreadable or at odds with the log."""
+    s = Study(spark, root)
+    counts = G.population_counts(X.window_events(s.events(), s.eligible(), s.cfg), S.HOURLY_PULLS)
+    return M.pull_reconciliation(X.observation_windows(s.eligible(), s.cfg),
+                                 S.reply_events(s.tables.search_responses), counts, S.HOURLY_PULLS)
+
+
 # -- event ingest and monitoring ------------------------------------------------------
 def event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean event table (partitioned by event date) and the

@@ -18,13 +18,18 @@ the download counts need exact deduplication, done on (item, second) keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, StudyConfig
 from ..functions.columns import add_interval, truncate, ts_lit
 from ..operators.aggregates import count_events
+from ..operators.links import linked_groups
 from ..operators.relational import exclude_ids
+from .history import version_periods
 
 EVENT_COLUMNS = ["event_id", "kind", "item_id", "visitor_id", "account_id", "arm", "ts"]
 PAIR_COLUMNS = ["item_id", "participant_id", "arm", "first_view", "first_download",
@@ -101,6 +106,21 @@ def identity_crosswalk(events: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
             .select("kind", "account_id", "visitor_id").distinct())
 
 
+def reader_identity_groups(crosswalk: DataFrame, materialize) -> DataFrame:
+    """Accounts and visitors that any chain of links ties together, named after
+    the group's smallest account.  The type leads the text of a node, so equal
+    ids of both types differ and accounts come first."""
+    links = crosswalk.select(F.concat(F.lit("account "), "account_id").alias("a"),
+                             F.concat(F.lit("visitor "), "visitor_id").alias("b"))
+    groups = materialize(linked_groups(links, materialize), "groups")
+    kind, own = F.substring("node", 1, 7), F.expr("substring(node, 9)")
+    sizes = groups.groupBy("group").agg(F.count(F.when(kind == "account", 1)).alias("accounts"),
+                                        F.count(F.when(kind == "visitor", 1)).alias("visitors"))
+    return groups.join(sizes, "group").select(
+        kind.alias("id_type"), own.alias("id"), F.expr("substring(group, 9)").alias("group_id"),
+        "accounts", "visitors")
+
+
 def stitch(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Give each row its participants: the account if signed in; else every
     account linked to the visitor for that kind (a link also covers earlier
@@ -206,39 +226,39 @@ def first_exposure(retained: DataFrame) -> DataFrame:
             .filter(F.col("first_view") == F.col("_first")).drop("_first"))
 
 
+WEEK = 7 * 86_400
+
+
 def state_at_exposure(exposures: DataFrame, versions: DataFrame,
-                      keys=("item_id", "participant_id", "arm")) -> DataFrame:
+                      keys=("item_id", "participant_id", "arm"),
+                      cfg: StudyConfig = DEFAULT) -> DataFrame:
     """As-of lookup of the statement in force at first view.
 
     Chosen version: the latest with ``changed_at <= first_view`` (ties: the
     greatest text); else the version without a time (items with no logged
     change); else the earliest version, which postdates the view.
 
-    Versions per item are few, so the exposures are joined to all versions of
-    their item and the choice is a grouped reduction per exposure.  This is
-    partitioned by exposure, not by item, so a hot item's exposures spread
-    over many tasks; no per-item window sorts them in one task.
+    Versions become periods that don't overlap, so each exposure meets exactly
+    one and nothing is regrouped after the join.  Periods are cut by week: an
+    exposure is compared with its item's periods of that week only, and a hot
+    item's exposures are spread over its weeks.
     """
-    v = versions.select(F.col("guid").alias("item_id"), "changed_at", "statement")
-    j = exposures.join(v, on="item_id", how="inner")
-    fv = F.col("first_view")
-    ver = F.struct(F.col("changed_at"), F.col("statement"))
-    inv = F.struct((-F.unix_micros("changed_at")).alias("t"), F.col("statement").alias("s"))
-    agg = j.groupBy(*keys).agg(
-        F.first("first_view").alias("first_view"),
-        F.max(F.when(F.col("changed_at") <= fv, ver)).alias("_before"),
-        F.max(F.when(F.col("changed_at").isNull(), F.col("statement"))).alias("_untimed_s"),
-        F.max(F.col("changed_at").isNull()).alias("_has_untimed"),
-        F.max(F.when(F.col("changed_at").isNotNull(), inv)).alias("_earliest"))
-    untimed = F.col("_has_untimed")
-    statement = (F.when(F.col("_before").isNotNull(), F.col("_before.statement"))
-                 .when(untimed, F.col("_untimed_s"))
-                 .otherwise(F.col("_earliest.s")))
-    changed = (F.when(F.col("_before").isNotNull(), F.col("_before.changed_at"))
-               .when(untimed, F.lit(None).cast("timestamp"))
-               .otherwise(F.timestamp_micros(-F.col("_earliest.t"))))
-    return agg.select(*keys, "first_view", statement.alias("statement"),
-                      changed.alias("changed_at"))
+    last = int((pd.Timestamp(cfg.cohort_end) - pd.Timestamp(cfg.cohort_start)).total_seconds()
+               // WEEK) + cfg.horizon_days // 7 + 1
+
+    def week(time: Column, missing: int) -> Column:
+        passed = F.unix_seconds(time) - F.unix_seconds(ts_lit(cfg.cohort_start))
+        number = F.greatest(F.lit(0), F.least(F.lit(last), F.floor(passed / WEEK)))
+        return F.when(time.isNull(), missing).otherwise(number).cast("int")
+
+    periods = version_periods(versions).select(
+        F.col("guid").alias("item_id"), "changed_at", "statement", "starts", "ends",
+        F.explode(F.sequence(week(F.col("starts"), 0), week(F.col("ends"), last))).alias("_week"))
+    seen = F.col("first_view")
+    in_force = ((F.col("starts").isNull() | (seen >= F.col("starts")))
+                & (F.col("ends").isNull() | (seen < F.col("ends"))))
+    return (exposures.withColumn("_week", week(seen, 0)).join(periods, ["item_id", "_week"])
+            .where(in_force).select(*keys, "first_view", "statement", "changed_at"))
 
 
 def download_timeline(window_downloads: DataFrame, first_views: DataFrame) -> DataFrame:
@@ -249,13 +269,22 @@ def download_timeline(window_downloads: DataFrame, first_views: DataFrame) -> Da
     redelivered copies (removed here).  Rows are one per (item, second), at
     most 1.2 million per item over 14 days, which bounds the per-item window.
     """
-    counts = count_events(
+    return running_downloads(download_counts(window_downloads), first_views)
+
+
+def download_counts(window_downloads: DataFrame) -> DataFrame:
+    """Downloads per item and second, redelivered copies removed."""
+    return count_events(
         window_downloads.select("event_id", "item_id",
                                 truncate("ts", "second").alias("second")),
         ["item_id", "second"])
+
+
+def running_downloads(counts: DataFrame, first_views: DataFrame) -> DataFrame:
+    """``download_timeline`` from downloads counted per item and second."""
     probes = (first_views.select("item_id", F.col("first_view").alias("second"))
               .distinct().withColumn("n", F.lit(0).cast("bigint")))
-    timeline = (counts.unionByName(probes).groupBy("item_id", "second")
+    timeline = (counts.select("item_id", "second", "n").unionByName(probes).groupBy("item_id", "second")
                 .agg(F.sum("n").cast("bigint").alias("n")))
     running = Window.partitionBy("item_id").orderBy("second").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -278,15 +307,23 @@ def exposure_table(events: DataFrame, eligible: DataFrame, contributor_pairs: Da
         crosswalk = identity_crosswalk(events, cfg)
     in_window = window_events(events, eligible, cfg, dedupe=False)
     touches = first_touch(in_window, crosswalk, carry=("date_published",))
+    downloads = download_counts(in_window.filter(F.col("kind") == "download"))
+    return exposures_of_touches(touches, downloads, contributor_pairs, versions, cfg, materialize)
+
+
+def exposures_of_touches(touches: DataFrame, downloads: DataFrame, contributor_pairs: DataFrame,
+                         versions: DataFrame, cfg: StudyConfig = DEFAULT,
+                         materialize=None) -> DataFrame:
+    """The analysis table from first touches (with the item's publication
+    time) and its items' downloads per second, whatever those come from."""
     pairs = conversion_pairs(touches, carry=("date_published",))
     retained = retained_exposures(pairs, contributor_pairs, cfg.deny_participants)
     firsts = first_exposure(retained)
     if materialize is not None:
         firsts = materialize(firsts)
     stated = state_at_exposure(firsts.select("item_id", "participant_id", "arm", "first_view"),
-                               versions)
-    downloads = in_window.filter(F.col("kind") == "download")
-    timeline = download_timeline(downloads, firsts).select(
+                               versions, cfg=cfg)
+    timeline = running_downloads(downloads, firsts).select(
         "item_id", F.col("second").alias("first_view"), "cum_downloads")
     out = (firsts.join(stated.drop("first_view"), on=["item_id", "participant_id", "arm"],
                        how="inner")
@@ -296,3 +333,31 @@ def exposure_table(events: DataFrame, eligible: DataFrame, contributor_pairs: Da
         "first_download", "converted", "statement",
         F.coalesce("cum_downloads", F.lit(0)).cast("bigint").alias("cum_downloads"),
         "date_published")
+
+
+def exposures_of_histograms(views_by_visitor: DataFrame, views_by_account: DataFrame,
+                            downloads_by_visitor: DataFrame, downloads_by_account: DataFrame,
+                            downloads_by_item: DataFrame, crosswalk: DataFrame,
+                            eligible: DataFrame, contributor_pairs: DataFrame,
+                            versions: DataFrame, cfg: StudyConfig = DEFAULT,
+                            materialize=None) -> DataFrame:
+    """The analysis table from per-second histograms and the crosswalk.
+
+    A histogram per visitor doesn't know whether an event carried an account,
+    so a visitor counts for every linked account, and as itself only without a
+    link.
+    """
+    none = F.lit(None).cast("string")
+    parts = [rows.select("item_id", F.lit(kind).alias("kind"), visitor.alias("visitor_id"),
+                         account.alias("account_id"), "arm", F.col("bucket").alias("ts"))
+             for kind, rows, visitor, account in (
+                 ("view", views_by_visitor, F.col("visitor_id"), none),
+                 ("view", views_by_account, none, F.col("account_id")),
+                 ("download", downloads_by_visitor, F.col("visitor_id"), none),
+                 ("download", downloads_by_account, none, F.col("account_id")))]
+    published = eligible.select(F.col("guid").alias("item_id"), "date_published")
+    touches = first_touch(reduce(DataFrame.unionByName, parts).join(published, "item_id"),
+                          crosswalk, carry=("date_published",))
+    return exposures_of_touches(
+        touches, downloads_by_item.select("item_id", F.col("bucket").alias("second"), "n"),
+        contributor_pairs, versions, cfg, materialize)

@@ -8,7 +8,7 @@ event time; redelivered copies count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import truncate
@@ -24,15 +24,20 @@ POPULATIONS = {
 GRAINS = ("hour", "minute", "second")
 
 
-def histogram_input(in_window: DataFrame, kind: str, population: str) -> DataFrame:
-    """In-window events of one kind restricted to a population."""
+def counted_by(kind: str, population: str) -> Column:
+    """Whether an event is of one kind and belongs to a population."""
     present, absent, _ = POPULATIONS[population]
     cond = F.col("kind") == kind
     for c in present:
         cond = cond & F.col(c).isNotNull()
     for c in absent:
         cond = cond & F.col(c).isNull()
-    return in_window.filter(cond)
+    return cond
+
+
+def histogram_input(in_window: DataFrame, kind: str, population: str) -> DataFrame:
+    """In-window events of one kind restricted to a population."""
+    return in_window.filter(counted_by(kind, population))
 
 
 def event_histogram(in_window: DataFrame, kind: str, population: str,
@@ -49,6 +54,34 @@ def event_histogram(in_window: DataFrame, kind: str, population: str,
     return count_events(rows, [*keys, "bucket"]).select(*keys, "bucket", "n")
 
 
+COUNT_KEYS = ["event_date", "kind", "item_id", "visitor_id", "account_id", "arm", "second"]
+
+
+def second_counts(in_window: DataFrame) -> DataFrame:
+    """Events per second and reader, of which every histogram is a sum.
+    ``in_window`` must hold each event once."""
+    return (in_window.withColumn("second", truncate("ts", "second"))
+            .withColumn("event_date", F.to_date("ts"))
+            .groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("n")))
+
+
+def histogram_of_counts(counts: DataFrame, kind: str, population: str, grain: str) -> DataFrame:
+    """``event_histogram`` summed from stored ``second_counts``."""
+    keys = ["item_id", *POPULATIONS[population][2]]
+    return (histogram_input(counts, kind, population)
+            .groupBy(*keys, truncate("second", grain).alias("bucket"))
+            .agg(F.sum("n").alias("n")))
+
+
+def population_counts(in_window: DataFrame, pulls: dict[str, tuple[str, str]]) -> DataFrame:
+    """Events per item, observation day and pull, for pulls that count one
+    kind and population each.  ``in_window`` must hold each event once."""
+    counts = [F.struct(F.lit(pull).alias("pull"),
+                       F.count(F.when(counted_by(*of), 1)).alias("n")) for pull, of in pulls.items()]
+    return (in_window.groupBy("item_id", "day").agg(F.array(*counts).alias("counts"))
+            .select("item_id", "day", F.inline("counts")))
+
+
 def fill_gaps(in_window: DataFrame, kind: str = "view", population: str = "visitor",
               grain: str = "hour") -> DataFrame:
     """Per (item, keys, observation day): every bucket from the group's first

@@ -5,7 +5,7 @@ SELECT response_id, pull, reason FROM (
               WHEN NOT COALESCE(json_type(json_extract(body, '$.aggregations.' || root)) = 'OBJECT', FALSE)
                 THEN 'missing_root' END AS reason
   FROM (
-    SELECT response_id, pull, COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, FALSE) AS ok,
+    SELECT response_id, pull, COALESCE(json_valid(body), FALSE) AS ok,
            CASE WHEN COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, FALSE) THEN body END AS body,
            CASE pull WHEN 'views_hour_visitor' THEN 'views_timeframe'
                      WHEN 'views_hour_account' THEN 'views_timeframe'

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import is_json_object, parse_timestamp
+from ..functions.columns import is_json, is_json_object, parse_timestamp
 
 # Root of the aggregation tree expected for each request type.
 EXPECTED_ROOT = {
@@ -128,7 +128,35 @@ def response_validation(responses: DataFrame) -> DataFrame:
     for name in set(EXPECTED_ROOT.values()):
         node = F.get_json_object("body", f"$.aggregations.{name}")
         has_root = F.when(root == name, is_json_object(node)).otherwise(has_root)
-    reason = (F.when(~is_json_object("body"), F.lit("invalid_json"))
+    reason = (F.when(~is_json("body"), F.lit("invalid_json"))
               .when(~F.coalesce(has_root, F.lit(False)), F.lit("missing_root")))
     return (responses.select("response_id", "pull", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+# The population that each hourly pull counts.
+HOURLY_PULLS = {
+    "views_hour_visitor": ("view", "visitor"),
+    "downloads_hour_visitor": ("download", "visitor"),
+    "views_hour_account": ("view", "account"),
+    "downloads_hour_item": ("download", "item"),
+}
+
+
+def reply_events(responses: DataFrame) -> DataFrame:
+    """What was stored for each hourly request: item_id, pull, window_start,
+    stored, readable and reply_events, the events in its last readable reply."""
+    hourly = responses.where(F.col("pull").isin(*HOURLY_PULLS))
+    bad = response_validation(hourly).select("response_id", F.lit(True).alias("bad"))
+    counted = (flatten_participant_responses(hourly).select("response_id", "doc_count")
+               .unionByName(flatten_item_responses(hourly).select("response_id", "doc_count"))
+               .groupBy("response_id").agg(F.sum("doc_count").alias("events")))
+    readable = F.col("bad").isNull()
+    last = F.max(F.when(readable, F.struct(
+        "response_id", F.coalesce("events", F.lit(0)).alias("events"))))
+    return (hourly.select("response_id", "item_id", "pull", "window_start")
+            .join(bad, "response_id", "left").join(counted, "response_id", "left")
+            .groupBy("item_id", "pull", "window_start")
+            .agg(F.count(F.lit(1)).alias("stored"), F.count(F.when(readable, 1)).alias("readable"),
+                 last.alias("last"))
+            .withColumn("reply_events", F.col("last.events")).drop("last"))

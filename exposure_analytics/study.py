@@ -46,7 +46,8 @@ class Study:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        out = self.spark.read.parquet(path).select(*df.columns)
+        # by schema: a partitioned table without rows has no file to tell it
+        out = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
         self._written[name] = out
         return out
 

@@ -12,7 +12,7 @@ from exposure_analytics import jobs
 from exposure_analytics.plans.reference_sql import available, reference_sql
 
 # Shared building blocks that are not jobs of their own.
-HELPERS = {"statement_change_rows"}
+HELPERS = {"statement_change_rows", "first_touch_of_histograms", "second_counts"}
 NAMES = [n for n in available() if n not in HELPERS]
 
 

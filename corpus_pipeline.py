@@ -1,18 +1,18 @@
 """From raw documents to a training mix, stage by stage.
 
 Each stage takes the documents that the one before left and returns what it
-keeps of them, with the same columns; the last one repeats documents by the
-weight of their source.  ``run`` writes every stage's result as Parquet in the
+keeps of them, with the same columns, whatever else they hold; the last one
+repeats documents by the weight of their source.  ``run`` writes every stage's result as Parquet in the
 shared work folder, so a stage starts from a table, not from a long plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure_analytics.llm.benchmark_overlap import find_benchmark_items
-from exposure_analytics.llm.mixing import mix_sources
+from exposure_analytics.llm.mixing import WORD, mix_sources
 from exposure_analytics.llm.near_duplicates import near_duplicate_groups
 from exposure_analytics.llm.queries import TOXIC, table
 from exposure_analytics.llm.repeated_passages import remove_repeated_passages
@@ -20,10 +20,21 @@ from exposure_analytics.llm.storage import Stages
 from exposure_analytics.llm.toxicity import score_toxicity, train_toxicity
 
 
+# Benchmark items with fewer words are too common in ordinary text to tell a leak.
+LEAST_ITEM_WORDS = 8
+
+
+def _packed(docs: DataFrame, *needed: str | Column) -> DataFrame:
+    """The columns that an operator reads, and each whole row as ``document``,
+    so that names which the operator uses itself don't touch the caller's."""
+    return docs.select(*needed, F.struct("*").alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are toxic with a probability of 0.7 or more."""
-    model = train_toxicity(docs, table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where(F.col("score") < TOXIC).select(*docs.columns)
+    model = train_toxicity(docs.select("doc_id", "text"), table(spark, sf_dir, "labels"))
+    return score_toxicity(_packed(docs, "text"), model).where(F.col("score") < TOXIC).select(
+        "document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without doc_id stay."""
     named = docs.where("doc_id is not null")
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
-        dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
+        dropped = near_duplicate_groups(docs.select("doc_id", "text")).where(
+            ~F.col("kept")).select("doc_id").distinct()
         return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     # numbers in the order of doc_id, one for each text
     texts = Stages(spark, "corpus-texts").save(
@@ -47,30 +59,36 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 50 words that an earlier document holds out of the texts."""
-    cut = remove_repeated_passages(docs)
+    cut = remove_repeated_passages(_packed(docs, "doc_id", "text"))
+    document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text"))
-                             .otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+        document = F.when(F.col("n_removed") > 0, document.withField(
+            "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))).otherwise(document)
+    return cut.select(document.alias("document")).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a benchmark item, edited or not."""
+    """Leave out documents that hold a benchmark item, edited or not.  Items of
+    fewer than eight words don't count."""
     # texts that share a doc_id are judged one by one
-    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(),
-                                           F.xxhash64("doc_id", "text")))
-    leaks = find_benchmark_items(keyed.select(F.col("_key").alias("doc_id"), "text"),
-                                 table(spark, sf_dir, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key",
-                      "left_anti").select(*docs.columns)
+    keyed = _packed(docs, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+                    .alias("key"), "text")
+    items = table(spark, sf_dir, "benchmark").where(
+        F.regexp_count("text", F.lit(WORD)) >= LEAST_ITEM_WORDS)
+    leaks = find_benchmark_items(keyed.select(F.col("key").alias("doc_id"), "text"), items)
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key",
+                      "left_anti").select("document.*")
 
 
 def repeat_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix itself: every document as often as its source's weight asks,
-    numbered by ``copy`` from 1."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
-                        .alias("copy"))
+    numbered from 1 by ``copy`` (with leading underscores if that name is taken)."""
+    name = "copy"
+    while name in (c.lower() for c in docs.columns):
+        name = "_" + name
+    mixed = mix_sources(_packed(docs, "doc_id", "text", "source")).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+                        .alias("copy")).select("document.*", F.col("copy").alias(name))
 
 
 STAGES = [

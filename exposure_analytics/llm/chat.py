@@ -57,7 +57,8 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     """(path, turn, role, text, ...) of the conversations in reply trees.
 
     ``messages`` has tree, id, parent (null for a first message) and score,
-    besides the columns to keep.  ``path`` is the id of the last reply.  With
+    besides the columns to keep; of these, path and turn are replaced.
+    ``path`` is the id of the last reply.  With
     ``best``, only so many paths of a tree are returned: those with the highest
     score total (null counts as 0), the smaller id first among equals.
     Messages whose parent is missing start a path; those on a circle of
@@ -65,9 +66,10 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     ones the least row counts.
     """
     stages = Stages(messages.sparkSession, "reply-paths")
-    extra = [c for c in messages.columns if c not in ("id", "parent")]
+    extra = [c for c in messages.columns if c not in ("id", "parent", "path", "turn")]
     single = stages.save(messages.where("id is not null").groupBy("id").agg(
-        F.min(F.struct("parent", *extra)).alias("m")).select("id", "m.*"), "messages")
+        F.min(F.struct("parent", F.struct(*extra).alias("message"))).alias("m")).select(
+            "id", "m.*"), "messages")
     ids = single.select(F.col("id").alias("known"))
     jump = stages.save(single.join(ids, F.col("parent") == F.col("known")).select(
         F.col("id").alias("from"), F.col("parent").alias("to")), "parents")
@@ -89,13 +91,14 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
             "path", F.col("to").alias("id"), (F.col("back") + (1 << k)).alias("back")))
     paths = reached.join(single, "id")
     if best is not None:
-        totals = paths.groupBy("path", "tree").agg(F.sum(F.coalesce("score", F.lit(0))).alias("s"))
+        totals = paths.groupBy("path", F.col("message.tree").alias("tree")).agg(
+            F.sum(F.coalesce("message.score", F.lit(0))).alias("s"))
         order = Window.partitionBy("tree").orderBy(F.desc("s"), "path")
         chosen = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
         paths = paths.join(chosen.select("path"), "path", "left_semi")
     length = paths.groupBy("path").agg(F.max("back").alias("last"))
-    return paths.join(length, "path").withColumn("turn", F.col("last") - F.col("back")).drop(
-        "last", "back")
+    return paths.join(length, "path").select(
+        "path", "id", "parent", "message.*", (F.col("last") - F.col("back")).alias("turn"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

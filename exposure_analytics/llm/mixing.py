@@ -2,9 +2,10 @@
 
 Sources differ in size, so a mix repeats or thins their documents.  Words are
 summed per source, the targets give each source a repetition rate, and every
-document is taken floor(rate) times plus once more with the fraction as its
-probability.  The draw is a hash of the document, so reruns agree and no row
-moves.
+document is taken floor(rate) times.  For the fraction, documents stand in the
+order of a hash and are taken once more up to the place where the source's
+words come nearest to its target; with many documents that place is the
+fraction itself.  Reruns agree and no row moves.
 """
 
 from __future__ import annotations
@@ -59,8 +60,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     Adds size (words; null texts have none), source_size, target, copies and
     taken (size times copies) to the columns of ``docs``; columns of these
-    names are replaced.  The draws of a source are cut where its words come
-    nearest to the target, which for many documents is the fraction itself.
+    names are replaced, all others come back as they are.
     Rows with the same doc_id and text are drawn alike; a null source is a
     source; a source without words has target 0 and is taken once.
     """
@@ -68,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     added = ["size", "source_size", "target", "copies", "taken"]
     own = [c for c in docs.columns if c not in added]
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.length("text")), F.lit(1 << 40))
-    sized = docs.select(*own, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    sized = docs.select(F.struct(*own).alias("_own"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                         .cast("long").alias("size"), (draw / (1 << 40)).alias("_draw"))
     # one row per source and slice of the draws, whatever the source's size
     slices = stages.save(sized.groupBy(
@@ -98,5 +98,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
                        .drop("_cut_source"), "plan")
     copies = F.col("whole") + (F.col("_draw") < F.col("cut")).cast("long")
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .select(*own, "size", "source_size", "target", copies.alias("copies"),
+            .select("_own.*", "size", "source_size", "target", copies.alias("copies"),
                     (copies * F.col("size")).alias("taken")))

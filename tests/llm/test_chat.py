@@ -47,3 +47,10 @@ def test_every_branch_is_a_path_and_the_best_are_chosen(spark):
     assert paths() == {3: [1, 3], 4: [1, 2, 4], 5: [1, 2, 5], 6: [6]} | long
     assert paths(best=1) == {4: [1, 2, 4], 6: [6]} | long
     assert reply_paths(messages.limit(0)).count() == 0
+
+
+def test_other_columns_come_back_whatever_their_names(spark):
+    rows = [(*_message(1, None), "a", "b"), (*_message(2, 1), "c", "d")]
+    messages = spark.createDataFrame(rows, MESSAGES + ", path string, known string")
+    assert {(r.path, r.id, r.known) for r in reply_paths(messages).collect()} == {
+        (2, 1, "b"), (2, 2, "d")}

@@ -54,3 +54,25 @@ def test_texts_that_share_a_doc_id_are_judged_one_by_one(spark, tmp_path):
         f"{tmp_path}/benchmark.parquet")
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(map(tuple, left.collect()), key=str) == sorted(rows[:8] + rows[9:], key=str)
+
+
+def test_columns_of_any_name_come_back_unchanged(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    names = ["score", "n_words", "n_removed", "size", "source_size", "target", "copies", "taken",
+             "copy", "whole", "cut", "key", "row", "document", "number", "text_key", "_own", "_key",
+             "_draw", "_source", "label", "shingles", "spans", "lang", "kept", "component_id"]
+    a, b = prose(rng, 120), prose(rng, 60)
+    texts = {1: a, 2: a, 3: f"{b} {prose(rng, 30)}", 4: f"{prose(rng, 30)} {b} {prose(rng, 30)}", 5: None}
+    docs = spark.createDataFrame([(i, t, "s", *[f"{i} {n}" for n in names]) for i, t in texts.items()],
+                                 ", ".join(f"{n} string" for n in ["doc_id", "text", "source", *names])
+                                 .replace("doc_id string", "doc_id long"))
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    # an item of one common word is no leak
+    spark.createDataFrame([(1, a.split()[0])], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns + ["_copy"] * (name == "source mix")
+        rows = left.collect()
+        assert rows and all(r[n] == f"{r.doc_id} {n}" for r in rows for n in names)
+        assert {r.doc_id for r in rows} == {*texts} - ({2} if name == "near duplicates" else set())

@@ -49,3 +49,9 @@ def test_words_taken_meet_the_targets_and_reruns_agree(spark):
     again = mix_sources(docs.repartition(7)).collect()
     assert sorted(map(repr, found)) == sorted(map(repr, again))
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_columns_that_the_mix_uses_itself_come_back(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", "x", "y", "z")],
+                                 "doc_id long, text string, source string, whole string, cut string, _draw string")
+    assert tuple(mix_sources(docs).first())[:6] == tuple(docs.first())

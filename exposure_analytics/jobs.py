@@ -18,6 +18,7 @@ from .models import suite as Q
 from .models.design import BLINDED_TERMS, FIXED_TERMS, ModelSpec
 from .models.fits import StudyPrior
 from .plans import cohort as C
+from .plans import effects as D
 from .plans import exposure as X
 from .plans import features as P
 from .plans import funnels as R
@@ -433,6 +434,61 @@ def approx_time_to_download(spark: SparkSession, root: str) -> DataFrame:
     return P.time_to_download(Study(spark, root).exposures())
 
 
+def time_to_download_curve(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    return D.time_to_download_curve(s.exposures(), s.cfg)
+
+
+def display_effect(spark: SparkSession, root: str) -> DataFrame:
+    return D.display_effect(Study(spark, root).single_viewers())
+
+
+def activity_by_statement_version(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    return D.activity_by_statement_version(X.window_events(s.events(), s.eligible(), s.cfg),
+                                           s.eligible(), s.versions(), s.cfg)
+
+
+def unclear_statements(spark: SparkSession, root: str) -> DataFrame:
+    s = Study(spark, root)
+    return D.unclear_statements(s.cohort(), s.tables.preprint_log, s.exposures(), s.cfg)
+
+
+def robustness_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The display effect again, each time with one choice of the study made
+    otherwise."""
+    s = Study(spark, root)
+    events, pairs, crosswalk = s.events(), s.contributor_pairs(), s.crosswalk()
+    eligible = s.write_table("eligible", s.eligible())
+    versions = s.write_table("versions", s.versions())
+
+    def table(name, events=events, pairs=pairs, **choice):
+        return P.model_frame(s.write_table(f"exposures_{name}", X.exposure_table(
+            events, eligible, pairs, versions, s.cfg, **choice,
+            materialize=lambda df: s.write_table(f"firsts_{name}", df))), s.cohort())
+
+    kinds = F.explode(F.array(*[F.lit(k) for k in s.cfg.event_kinds])).alias("kind")
+    either = crosswalk.select("account_id", "visitor_id").distinct().select(
+        kinds, "account_id", "visitor_id")
+    step = count()
+    groups = s.write_table("identity_groups", X.reader_identity_groups(
+        crosswalk, lambda df, name: s.write_table(f"{name}_{next(step)}", df)))
+    machines = M.automated_reader_report(s.tables.page_events).select("visitor_id")
+    base = table("base")
+    frames = {
+        "base": base, "all_viewers": base, "shared_links": table("shared_links", crosswalk=either),
+        "linked_readers": table("linked_readers", events=X.as_linked_readers(events, groups),
+                                pairs=X.as_linked_contributors(pairs, groups),
+                                crosswalk=crosswalk.limit(0)),
+        "no_automated": table("no_automated", events=events.join(machines, "visitor_id", "left_anti")),
+        "arm_first": table("arm_first", arm_first=True)}
+    found = []
+    for name, frame in frames.items():
+        rows = frame if name == "all_viewers" else P.single_viewer_frame(frame)
+        found.append(D.display_effect(rows).select(F.lit(name).alias("choice"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 # -- CSV exports ---------------------------------------------------------------------------
 def analysis_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the analysis table as headed CSV and read it back."""

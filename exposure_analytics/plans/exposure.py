@@ -121,6 +121,26 @@ def reader_identity_groups(crosswalk: DataFrame, materialize) -> DataFrame:
         "accounts", "visitors")
 
 
+def _group_of(groups: DataFrame, id_type: str, id_name: str, name: str) -> DataFrame:
+    return groups.where(F.col("id_type") == id_type).select(
+        F.col("id").alias(id_name), F.col("group_id").alias(name))
+
+
+def as_linked_readers(events: DataFrame, groups: DataFrame) -> DataFrame:
+    """Events as if every reader had signed in as the first account of their
+    identity group; an id without a group stands for itself."""
+    known = (events.join(_group_of(groups, "account", "account_id", "_account"), "account_id", "left")
+             .join(_group_of(groups, "visitor", "visitor_id", "_visitor"), "visitor_id", "left"))
+    reader = (F.when(F.col("account_id").isNotNull(), F.coalesce("_account", "account_id"))
+              .otherwise(F.coalesce("_visitor", "visitor_id")))
+    return known.withColumn("account_id", reader).select(*events.columns)
+
+
+def as_linked_contributors(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    return (pairs.join(_group_of(groups, "account", "user_guid", "_group"), "user_guid", "left")
+            .select("preprint_guid", F.coalesce("_group", "user_guid").alias("user_guid")))
+
+
 def stitch(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Give each row its participants: the account if signed in; else every
     account linked to the visitor for that kind (a link also covers earlier
@@ -229,6 +249,33 @@ def first_exposure(retained: DataFrame) -> DataFrame:
 WEEK = 7 * 86_400
 
 
+def with_version(rows: DataFrame, time: str, versions: DataFrame,
+                 cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Add the columns of the version (see ``version_periods``) that was in
+    force for ``item_id`` at ``time``; rows of items without versions go.
+
+    Periods don't overlap, so each row meets exactly one and nothing is
+    regrouped after the join.  They are cut by week: a row is compared with its
+    item's periods of that week only, and a hot item's rows are spread over its
+    weeks.
+    """
+    span = pd.Timestamp(cfg.cohort_end) - pd.Timestamp(cfg.cohort_start)
+    last = int(span.total_seconds() // WEEK) + cfg.horizon_days // 7 + 1
+
+    def week(at: Column, missing: int) -> Column:
+        passed = F.unix_seconds(at) - F.unix_seconds(ts_lit(cfg.cohort_start))
+        number = F.greatest(F.lit(0), F.least(F.lit(last), F.floor(passed / WEEK)))
+        return F.when(at.isNull(), missing).otherwise(number).cast("int")
+
+    periods = version_periods(versions).withColumnRenamed("guid", "item_id").withColumn(
+        "_week", F.explode(F.sequence(week(F.col("starts"), 0), week(F.col("ends"), last))))
+    at = F.col(time)
+    in_force = ((F.col("starts").isNull() | (at >= F.col("starts")))
+                & (F.col("ends").isNull() | (at < F.col("ends"))))
+    return (rows.withColumn("_week", week(at, 0)).join(periods, ["item_id", "_week"])
+            .where(in_force).drop("_week"))
+
+
 def state_at_exposure(exposures: DataFrame, versions: DataFrame,
                       keys=("item_id", "participant_id", "arm"),
                       cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -237,28 +284,9 @@ def state_at_exposure(exposures: DataFrame, versions: DataFrame,
     Chosen version: the latest with ``changed_at <= first_view`` (ties: the
     greatest text); else the version without a time (items with no logged
     change); else the earliest version, which postdates the view.
-
-    Versions become periods that don't overlap, so each exposure meets exactly
-    one and nothing is regrouped after the join.  Periods are cut by week: an
-    exposure is compared with its item's periods of that week only, and a hot
-    item's exposures are spread over its weeks.
     """
-    last = int((pd.Timestamp(cfg.cohort_end) - pd.Timestamp(cfg.cohort_start)).total_seconds()
-               // WEEK) + cfg.horizon_days // 7 + 1
-
-    def week(time: Column, missing: int) -> Column:
-        passed = F.unix_seconds(time) - F.unix_seconds(ts_lit(cfg.cohort_start))
-        number = F.greatest(F.lit(0), F.least(F.lit(last), F.floor(passed / WEEK)))
-        return F.when(time.isNull(), missing).otherwise(number).cast("int")
-
-    periods = version_periods(versions).select(
-        F.col("guid").alias("item_id"), "changed_at", "statement", "starts", "ends",
-        F.explode(F.sequence(week(F.col("starts"), 0), week(F.col("ends"), last))).alias("_week"))
-    seen = F.col("first_view")
-    in_force = ((F.col("starts").isNull() | (seen >= F.col("starts")))
-                & (F.col("ends").isNull() | (seen < F.col("ends"))))
-    return (exposures.withColumn("_week", week(seen, 0)).join(periods, ["item_id", "_week"])
-            .where(in_force).select(*keys, "first_view", "statement", "changed_at"))
+    return with_version(exposures, "first_view", versions, cfg).select(
+        *keys, "first_view", "statement", "changed_at")
 
 
 def download_timeline(window_downloads: DataFrame, first_views: DataFrame) -> DataFrame:
@@ -294,7 +322,7 @@ def running_downloads(counts: DataFrame, first_views: DataFrame) -> DataFrame:
 def exposure_table(events: DataFrame, eligible: DataFrame, contributor_pairs: DataFrame,
                    versions: DataFrame, cfg: StudyConfig = DEFAULT,
                    crosswalk: DataFrame | None = None,
-                   materialize=None) -> DataFrame:
+                   materialize=None, arm_first: bool = False) -> DataFrame:
     """The analysis table: one row per item, participant and first arm.
 
     ``crosswalk`` may be given to use one shared account-visitor mapping (or
@@ -308,17 +336,22 @@ def exposure_table(events: DataFrame, eligible: DataFrame, contributor_pairs: Da
     in_window = window_events(events, eligible, cfg, dedupe=False)
     touches = first_touch(in_window, crosswalk, carry=("date_published",))
     downloads = download_counts(in_window.filter(F.col("kind") == "download"))
-    return exposures_of_touches(touches, downloads, contributor_pairs, versions, cfg, materialize)
+    return exposures_of_touches(touches, downloads, contributor_pairs, versions, cfg, materialize,
+                                arm_first)
 
 
 def exposures_of_touches(touches: DataFrame, downloads: DataFrame, contributor_pairs: DataFrame,
                          versions: DataFrame, cfg: StudyConfig = DEFAULT,
-                         materialize=None) -> DataFrame:
+                         materialize=None, arm_first: bool = False) -> DataFrame:
     """The analysis table from first touches (with the item's publication
-    time) and its items' downloads per second, whatever those come from."""
+    time) and its items' downloads per second, whatever those come from.  With
+    ``arm_first``, the first arm is chosen before rows are excluded."""
     pairs = conversion_pairs(touches, carry=("date_published",))
-    retained = retained_exposures(pairs, contributor_pairs, cfg.deny_participants)
-    firsts = first_exposure(retained)
+    if arm_first:
+        pairs = first_exposure(pairs)
+    firsts = retained_exposures(pairs, contributor_pairs, cfg.deny_participants)
+    if not arm_first:
+        firsts = first_exposure(firsts)
     if materialize is not None:
         firsts = materialize(firsts)
     stated = state_at_exposure(firsts.select("item_id", "participant_id", "arm", "first_view"),

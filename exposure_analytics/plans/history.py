@@ -98,12 +98,12 @@ def statement_versions(cohort: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
 
 
 def version_periods(versions: DataFrame) -> DataFrame:
-    """When each version was in force: guid, changed_at, statement, starts,
-    ends.  A period ends where the next one starts, which belongs to the next.
+    """When each version was in force: guid, version (from 1), changed_at,
+    statement, starts, ends.  A period ends where the next one starts, which belongs to the next.
     The first has no start, as it also holds for readers before it; the last
     has no end.  Of versions made at one time the greatest text counts."""
     order = Window.partitionBy("guid").orderBy(F.col("changed_at").asc_nulls_first())
     return (versions.groupBy("guid", "changed_at").agg(F.max("statement").alias("statement"))
-            .select("guid", "changed_at", "statement",
+            .select("guid", F.row_number().over(order).alias("version"), "changed_at", "statement",
                     F.when(F.row_number().over(order) > 1, F.col("changed_at")).alias("starts"),
                     F.lead("changed_at").over(order).alias("ends")))

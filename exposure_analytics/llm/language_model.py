@@ -28,6 +28,9 @@ from .words import mix, word_blocks
 END = np.uint64(0x454E44)  # the token before and after every text
 PART_CHARS = 8_000_000  # of text for each range of hashes
 _CHUNK = 2_000_000  # tokens counted together before the shuffle
+# Of a word: pairs that it starts, how many of those stand once, twice and more
+# often in the text, and how many different words it follows.
+_WORD_COUNTS = ("count", "ones", "twos", "more", "follows")
 
 
 def _token_blocks(column: pa.Array):
@@ -108,9 +111,9 @@ class LanguageModel:
         return [np.where(found, np.load(f"{path}.{c}.npy", mmap_mode="r")[at], 0)
                 for c in columns]
 
-    def _lookup(self, name: str, by: np.ndarray, key: np.ndarray, *columns: str):
-        """Read many keys, each in the range of its ``by``."""
-        part = _ranges(by, self.bits)
+    def _lookup(self, name: str, key: np.ndarray, *columns: str) -> np.ndarray:
+        """Read many keys, range by range."""
+        part = _ranges(key, self.bits)
         order = np.lexsort((key, part))
         bounds = np.searchsorted(part[order], np.arange((1 << self.bits) + 1))
         values = np.zeros((len(columns), len(key)), np.int64)
@@ -122,9 +125,7 @@ class LanguageModel:
     def log10(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count and log10 probability after the one before."""
         distinct, place = np.unique(tokens, return_inverse=True)
-        count, ones, twos, more = self._lookup(
-            "words", distinct, distinct, "count", "ones", "twos", "more")
-        follows, = self._lookup("follows", distinct, distinct, "count")
+        count, ones, twos, more, follows = self._lookup("words", distinct, *_WORD_COUNTS)
         d = _discounts(self.word_counts)
         total = max(self.word_counts[5], 1)
         left = (d[1:] @ self.word_counts[[0, 1, 4]]) / total if self.word_counts[5] else 1.0
@@ -133,8 +134,7 @@ class LanguageModel:
         d = self.pair_discounts
         seen = np.maximum(count, 1)
         left = np.where(count > 0, (d[1] * ones + d[2] * twos + d[3] * more) / seen, 1.0)
-        pair, = self._lookup("pairs", distinct[before],
-                             _pair_keys(distinct[before], tokens), "count")
+        pair, = self._lookup("pairs", _pair_keys(distinct[before], tokens), "count")
         chance = (pair - d[np.minimum(pair, 3)]) / seen[before] + left[before] * lower
         return count[place], np.log10(chance)
 
@@ -164,7 +164,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
                 size += len(held[-1][0])
             if held and (batch is None or size > _CHUNK):
                 before, word, n = _summed(*(np.concatenate(x) for x in zip(*held)))
-                part = _ranges(before, bits)
+                # by the pair, so the pairs of a very common word are spread
+                part = _ranges(_pair_keys(before, word), bits)
                 order = np.argsort(part, kind="stable")
                 bounds = np.searchsorted(part[order], np.arange((1 << bits) + 1))
                 parts = np.flatnonzero(np.diff(bounds))
@@ -185,39 +186,44 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
         part = key[0].as_py()
         _save(folder, f"pairs-{part}", key=pairs[order], count=n[order].astype(np.uint32),
               sizes=_counts_of_counts(n))
+        # what this range adds to the totals of its words, in either place
         first = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
-        _save(folder, f"words-{part}", key=before[first],
-              count=np.add.reduceat(n.astype(np.int64), first),
-              **{name: np.add.reduceat(which.astype(np.uint32), first, dtype=np.uint32)
-                 for name, which in (("ones", n == 1), ("twos", n == 2), ("more", n > 2))})
         follows, times = np.unique(word, return_counts=True)
-        into = _ranges(follows, bits)
+        words = np.union1d(before[first], follows)
+        totals = np.zeros((len(_WORD_COUNTS), len(words)), np.int64)
+        totals[:4, np.searchsorted(words, before[first])] = [
+            np.add.reduceat(x.astype(np.int64), first) for x in (n, n == 1, n == 2, n > 2)]
+        totals[4, np.searchsorted(words, follows)] = times
+        into = _ranges(words, bits)
         order = np.argsort(into, kind="stable")
         bounds = np.searchsorted(into[order], np.arange((1 << bits) + 1))
         parts = np.flatnonzero(np.diff(bounds))
         rows = [order[bounds[i]:bounds[i + 1]] for i in parts]
         return pa.table({"part": pa.array(parts.astype(np.int32)),
-                         "word": pa.array([follows[r].tobytes() for r in rows], pa.binary()),
-                         "n": pa.array([times[r].astype(np.uint32).tobytes() for r in rows],
-                                       pa.binary())})
+                         "word": pa.array([words[r].tobytes() for r in rows], pa.binary()),
+                         "totals": pa.array([totals[:, r].astype(np.uint32).T.tobytes()
+                                             for r in rows], pa.binary())})
 
     def place(key, group):
-        word, n = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind)
-                   for c, kind in (("word", np.uint64), ("n", np.uint32)))
-        word, at = np.unique(word, return_inverse=True)
-        n = np.bincount(at, n).astype(np.uint32)
-        _save(folder, f"follows-{key[0].as_py()}", key=word, count=n, sizes=_counts_of_counts(n))
-        return pa.table({"words": pa.array([len(word)], pa.int64())})
+        word, each = np.unique(np.frombuffer(b"".join(group.column("word").to_pylist()), np.uint64),
+                               return_inverse=True)
+        totals = np.frombuffer(b"".join(group.column("totals").to_pylist()), np.uint32).reshape(
+            -1, len(_WORD_COUNTS))
+        totals = {c: np.bincount(each, totals[:, i]).astype(np.int64)
+                  for i, c in enumerate(_WORD_COUNTS)}
+        _save(folder, f"words-{key[0].as_py()}", key=word, **totals,
+              sizes=_counts_of_counts(totals["follows"]))
+        return pa.table({"words": pa.array([int((totals["follows"] > 0).sum())], pa.int64())})
 
     chunks = docs.select("text").mapInArrow(
         count, "part int, before binary, word binary, n binary")
-    follows = chunks.groupBy("part").applyInArrow(merge, "part int, word binary, n binary")
-    words = follows.groupBy("part").applyInArrow(place, "words long").agg(F.sum("words")).first()[0]
+    totals = chunks.groupBy("part").applyInArrow(merge, "part int, word binary, totals binary")
+    words = totals.groupBy("part").applyInArrow(place, "words long").agg(F.sum("words")).first()[0]
     sizes = {name: sum((np.load(f"{folder}/{f}") for f in os.listdir(folder)
                         if f.startswith(name) and f.endswith(".sizes.npy")),
-                       np.zeros(6, np.int64)) for name in ("pairs", "follows")}
+                       np.zeros(6, np.int64)) for name in ("pairs", "words")}
     return LanguageModel(folder, bits, int(sizes["pairs"][5]), words or 0,
-                         _discounts(sizes["pairs"]), sizes["follows"])
+                         _discounts(sizes["pairs"]), sizes["words"])
 
 
 def _ended(batches):

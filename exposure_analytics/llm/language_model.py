@@ -190,7 +190,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
         first = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
         follows, times = np.unique(word, return_counts=True)
         words = np.union1d(before[first], follows)
-        totals = np.zeros((len(_WORD_COUNTS), len(words)), np.int64)
+        totals = np.zeros((len(_WORD_COUNTS), len(words)), np.uint32)
         totals[:4, np.searchsorted(words, before[first])] = [
             np.add.reduceat(x.astype(np.int64), first) for x in (n, n == 1, n == 2, n > 2)]
         totals[4, np.searchsorted(words, follows)] = times
@@ -201,15 +201,15 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
         rows = [order[bounds[i]:bounds[i + 1]] for i in parts]
         return pa.table({"part": pa.array(parts.astype(np.int32)),
                          "word": pa.array([words[r].tobytes() for r in rows], pa.binary()),
-                         "totals": pa.array([totals[:, r].astype(np.uint32).T.tobytes()
-                                             for r in rows], pa.binary())})
+                         # count by count, as equal ones side by side take less room
+                         "totals": pa.array([totals[:, r].tobytes() for r in rows], pa.binary())})
 
     def place(key, group):
         word, each = np.unique(np.frombuffer(b"".join(group.column("word").to_pylist()), np.uint64),
                                return_inverse=True)
-        totals = np.frombuffer(b"".join(group.column("totals").to_pylist()), np.uint32).reshape(
-            -1, len(_WORD_COUNTS))
-        totals = {c: np.bincount(each, totals[:, i]).astype(np.int64)
+        totals = np.concatenate([np.frombuffer(t, np.uint32).reshape(len(_WORD_COUNTS), -1)
+                                 for t in group.column("totals").to_pylist()], axis=1)
+        totals = {c: np.bincount(each, totals[i]).astype(np.int64 if c == "count" else np.uint32)
                   for i, c in enumerate(_WORD_COUNTS)}
         _save(folder, f"words-{key[0].as_py()}", key=word, **totals,
               sizes=_counts_of_counts(totals["follows"]))

@@ -67,8 +67,11 @@ def _summed(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.nda
 
 
 def _save(folder: str, name: str, **arrays: np.ndarray) -> None:
-    """Write arrays so that a repeated task replaces them by equal ones."""
+    """Write arrays, counts in the least width that holds them, so that a
+    repeated task replaces them by equal ones."""
     for column, values in arrays.items():
+        if column not in ("key", "sizes"):
+            values = values.astype(np.min_scalar_type(values.max(initial=0)))
         draft = f"{folder}/{uuid.uuid4().hex}.npy"
         np.save(draft, values)
         os.replace(draft, f"{folder}/{name}.{column}.npy")
@@ -184,7 +187,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
         pairs = _pair_keys(before, word)
         order = np.argsort(pairs)
         part = key[0].as_py()
-        _save(folder, f"pairs-{part}", key=pairs[order], count=n[order].astype(np.uint32),
+        _save(folder, f"pairs-{part}", key=pairs[order], count=n[order],
               sizes=_counts_of_counts(n))
         # what this range adds to the totals of its words, in either place
         first = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
@@ -209,7 +212,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
                                return_inverse=True)
         totals = np.concatenate([np.frombuffer(t, np.uint32).reshape(len(_WORD_COUNTS), -1)
                                  for t in group.column("totals").to_pylist()], axis=1)
-        totals = {c: np.bincount(each, totals[i]).astype(np.int64 if c == "count" else np.uint32)
+        totals = {c: np.bincount(each, totals[i]).astype(np.int64)
                   for i, c in enumerate(_WORD_COUNTS)}
         _save(folder, f"words-{key[0].as_py()}", key=word, **totals,
               sizes=_counts_of_counts(totals["follows"]))

@@ -24,17 +24,23 @@ from exposure_analytics.llm.toxicity import score_toxicity, train_toxicity
 LEAST_ITEM_WORDS = 8
 
 
-def _packed(docs: DataFrame, *needed: str | Column) -> DataFrame:
-    """The columns that an operator reads, and each whole row as ``document``,
-    so that names which the operator uses itself don't touch the caller's."""
-    return docs.select(*needed, F.struct("*").alias("document"))
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that an operator reads, and the others as ``document``, so
+    that names which the operator uses itself don't touch the caller's."""
+    rest = [c for c in docs.columns if c not in needed]
+    return docs.select(*needed, (F.struct(*rest) if rest else F.lit(0)).alias("document"))
+
+
+def _columns(docs: DataFrame, *needed: str) -> list[Column]:
+    """The columns of ``docs`` after an operator has worked on it packed."""
+    return [F.col(c) if c in needed else F.col("document")[c].alias(c) for c in docs.columns]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are toxic with a probability of 0.7 or more."""
     model = train_toxicity(docs.select("doc_id", "text"), table(spark, sf_dir, "labels"))
     return score_toxicity(_packed(docs, "text"), model).where(F.col("score") < TOXIC).select(
-        "document.*")
+        *_columns(docs, "text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,22 +66,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 50 words that an earlier document holds out of the texts."""
     cut = remove_repeated_passages(_packed(docs, "doc_id", "text"))
-    document = F.col("document").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        document = F.when(F.col("n_removed") > 0, document.withField(
-            "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))).otherwise(document)
-    return cut.select(document.alias("document")).select("document.*")
+    columns = dict(zip(docs.columns, _columns(docs, "doc_id", "text")))
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(
+            F.col("document")["n_chars"]).cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return cut.select(*columns.values())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item, edited or not.  Items of
     fewer than eight words don't count."""
     # texts that share a doc_id are judged one by one
-    keyed = _packed(docs, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
-                    .alias("key"), "text")
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
     items = table(spark, sf_dir, "benchmark").where(
         F.regexp_count("text", F.lit(WORD)) >= LEAST_ITEM_WORDS)
-    leaks = find_benchmark_items(keyed.select(F.col("key").alias("doc_id"), "text"), items)
+    leaks = find_benchmark_items(docs.select(key.alias("doc_id"), "text"), items)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
     return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key",
                       "left_anti").select("document.*")
 
@@ -86,9 +92,10 @@ def repeat_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     name = "copy"
     while name in (c.lower() for c in docs.columns):
         name = "_" + name
-    mixed = mix_sources(_packed(docs, "doc_id", "text", "source")).where("copies > 0")
-    return mixed.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
-                        .alias("copy")).select("document.*", F.col("copy").alias(name))
+    needed = ("doc_id", "text", "source")
+    mixed = mix_sources(_packed(docs, *needed)).where("copies > 0")
+    number = F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias(name)
+    return mixed.select(*_columns(docs, *needed), number)
 
 
 STAGES = [

@@ -332,11 +332,12 @@ def pull_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- event ingest and monitoring ------------------------------------------------------
-def event_ingest(spark: SparkSession, root: str) -> DataFrame:
+def event_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean event table (partitioned by event date) and the
-    quarantined rows; both writes replace an earlier attempt, so a rerun
-    after a stop gives the same tables."""
-    s = Study(spark, root)
+    quarantined rows, under ``out_dir`` or a new folder.  Both writes replace
+    what an earlier attempt left in the same ``out_dir``, so a rerun after a
+    stop gives the same tables."""
+    s = Study(spark, root, out_dir=out_dir)
     raw = s.tables.page_events
     s.write_table("event_quarantine", E.quarantined_events(raw, s.cfg.event_kinds))
     return s.write_table("clean_events", E.clean_events(raw, s.cfg.event_kinds),

@@ -72,3 +72,19 @@ def test_cluster_without_a_shared_folder_is_refused():
     session = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_root(session)
+
+
+def test_ingest_replaces_what_a_stopped_run_left(spark, data_dir, tmp_path, monkeypatch):
+    import os
+
+    from exposure_analytics import jobs
+    from exposure_analytics.sources import events as E
+    root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "ingest")
+    whole = jobs.event_ingest(spark, root).count()
+    with monkeypatch.context() as m:
+        m.setattr(E, "clean_events", lambda raw, kinds: E.usable_events(raw, kinds).limit(50).select(
+            "*", F.raise_error(F.lit("stopped")).alias("stop")))
+        with pytest.raises(Exception, match="stopped"):
+            jobs.event_ingest(spark, root, out)
+    assert jobs.event_ingest(spark, root, out).count() == whole
+    assert jobs.event_ingest(spark, root, out).count() == whole

@@ -53,14 +53,28 @@ def threads(turns: DataFrame) -> DataFrame:
         .alias("parent"), F.lit(0.0).alias("score"), "role", "text")
 
 
+def _path_totals(last: DataFrame, jumps: list[DataFrame], scores: DataFrame) -> DataFrame:
+    """path, tree and total score of the paths that end in ``last``, one row for
+    each: the longest jumps first, every path is at its first message after all."""
+    at = last.join(scores.select("id", "tree"), "id").select(
+        "path", "tree", "id", F.lit(0.0).alias("total"))
+    for jump in reversed(jumps):
+        at = at.join(jump, F.col("id") == F.col("from"), "left").select(
+            "path", "tree", F.coalesce("to", "id").alias("id"),
+            (F.col("total") + F.coalesce("passed", F.lit(0.0))).alias("total"))
+    return at.join(scores.select("id", "own"), "id").select(
+        "path", "tree", (F.col("total") + F.col("own")).alias("total"))
+
+
 def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     """(path, turn, role, text, ...) of the conversations in reply trees.
 
     ``messages`` has tree, id, parent (null for a first message) and score,
     besides the columns to keep; of these, path and turn are replaced.
     ``path`` is the id of the last reply.  With
-    ``best``, only so many paths of a tree are returned: those with the highest
-    score total (null counts as 0), the smaller id first among equals.
+    ``best``, only so many paths of a tree are written out: those with the highest
+    score total (null counts as 0), the smaller id first among equals.  A path
+    belongs to the tree that its last reply names.
     Messages whose parent is missing start a path; those on a circle of
     replies are never reached and left out.  Ids must be unique; of repeated
     ones the least row counts.
@@ -71,31 +85,35 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
         F.min(F.struct("parent", F.struct(*extra).alias("message"))).alias("m")).select(
             "id", "m.*"), "messages")
     ids = single.select(F.col("id").alias("known"))
+    score = F.coalesce(F.col("message.score"), F.lit(0)).cast("double")
     jump = stages.save(single.join(ids, F.col("parent") == F.col("known")).select(
-        F.col("id").alias("from"), F.col("parent").alias("to")), "parents")
+        F.col("id").alias("from"), F.col("parent").alias("to"), score.alias("passed")), "parents")
     reached = single.join(jump, F.col("id") == F.col("to"), "left_anti").select(
         F.col("id").alias("path"), "id", F.lit(0).alias("back"))
-    # jumps[k] leads from a message to the one 2 ** k replies up
+    # jumps[k] leads from a message to the one 2 ** k replies up; ``passed`` is
+    # the score total on the way, without that of the message reached
     count, jumps = single.count(), []
     while not jump.isEmpty():
         if 1 << len(jumps) > count:  # only a circle goes on for so long
             reached = reached.join(jump, F.col("path") == F.col("from"), "left_anti")
             break
         jumps.append(jump)
-        on = jump.select(F.col("from").alias("via"), F.col("to").alias("end"))
+        on = jump.select(F.col("from").alias("via"), F.col("to").alias("end"),
+                         F.col("passed").alias("further"))
         jump = stages.save(jump.join(on, F.col("to") == F.col("via")).select(
-            "from", F.col("end").alias("to")), "jumps")
+            "from", F.col("end").alias("to"), (F.col("passed") + F.col("further")).alias("passed")),
+            "jumps")
+    if best is not None:
+        order = Window.partitionBy("tree").orderBy(F.desc("total"), "path")
+        reached = _path_totals(reached, jumps, single.select("id", "message.tree", score.alias(
+            "own"))).withColumn("rank", F.row_number().over(order)).where(
+                F.col("rank") <= best).select("path", F.col("path").alias("id"),
+                                              F.lit(0).alias("back"))
     for k, jump in enumerate(jumps):
         reached = stages.save(reached, "reached")
         reached = reached.unionByName(reached.join(jump, F.col("id") == F.col("from")).select(
             "path", F.col("to").alias("id"), (F.col("back") + (1 << k)).alias("back")))
     paths = reached.join(single, "id")
-    if best is not None:
-        totals = paths.groupBy("path", F.col("message.tree").alias("tree")).agg(
-            F.sum(F.coalesce("message.score", F.lit(0))).alias("s"))
-        order = Window.partitionBy("tree").orderBy(F.desc("s"), "path")
-        chosen = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-        paths = paths.join(chosen.select("path"), "path", "left_semi")
     length = paths.groupBy("path").agg(F.max("back").alias("last"))
     return paths.join(length, "path").select(
         "path", "id", "parent", "message.*", (F.col("last") - F.col("back")).alias("turn"))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import numpy as np
+
 from exposure_analytics.llm.chat import (
     format_conversations, read_conversations, reply_paths, threads)
 
@@ -49,6 +51,20 @@ def test_every_branch_is_a_path_and_the_best_are_chosen(spark):
     assert reply_paths(messages.limit(0)).count() == 0
 
 
+def test_the_best_paths_of_a_large_tree_equal_a_search_of_all(spark):
+    rng = np.random.default_rng(3)
+    parent = {i: int(rng.integers(max(0, i - 4), i)) if i else None for i in range(400)}
+    score = {i: float(rng.integers(-3, 9)) for i in parent}
+    totals = {}
+    for i in parent:  # a parent comes before its replies
+        totals[i] = score[i] + totals.get(parent[i], 0)
+    ends = set(parent) - set(parent.values())
+    expected = sorted(ends, key=lambda i: (-totals[i], i))[:7]
+    messages = spark.createDataFrame([_message(i, parent[i], score[i]) for i in parent], MESSAGES)
+    found = reply_paths(messages, best=7).groupBy("path").sum("score").collect()
+    assert {r.path: r["sum(score)"] for r in found} == {i: totals[i] for i in expected}
+
+
 def test_other_columns_come_back_whatever_their_names(spark):
     rows = [(*_message(1, None), "a", "b"), (*_message(2, 1), "c", "d")]
     messages = spark.createDataFrame(rows, MESSAGES + ", path string, known string")

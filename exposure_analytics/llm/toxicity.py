@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import Stages
 from .words import _BASE_INVERSE, _LOWER_CODES, _BASE, _powers, mix, word_blocks
 
 BUCKETS = 1 << 20
@@ -49,14 +50,6 @@ def _lists(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             np.repeat(np.arange(len(values)), sizes))
 
 
-def _shares(texts: list[np.ndarray]) -> np.ndarray:
-    """Share of the texts that have each feature."""
-    found = np.zeros(BUCKETS)
-    for features in texts:
-        found[features] += 1
-    return found / len(texts)
-
-
 @dataclass
 class ToxicityModel:
     weights: np.ndarray  # by bucket; most are zero
@@ -71,23 +64,17 @@ class ToxicityModel:
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-        features: int = 512, steps: int = 400, rate: float = 0.05,
-        decay: float = 3e-4) -> ToxicityModel:
-    """Fit a logistic model to the non-negative PU risk.  Only the ``features``
-    buckets whose share differs most between both kinds get a weight."""
+        steps: int = 400, rate: float = 0.05, decay: float = 3e-4) -> ToxicityModel:
+    """Fit a logistic model to the non-negative PU risk.  Every feature that an
+    example has gets a weight."""
     weights = np.zeros(BUCKETS, np.float32)
     if not toxic or not unlabelled:
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))))
-    in_toxic, in_rest = _shares(toxic), _shares(unlabelled)
-    spread = np.sqrt((in_rest * (1 - in_rest) + 1 / len(unlabelled))
-                     * (1 / len(toxic) + 1 / len(unlabelled)))
-    chosen = np.argsort(-np.abs(in_toxic - in_rest) / spread, kind="stable")[:features]
-    place = np.full(BUCKETS, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
+    chosen = np.unique(np.concatenate([*toxic, *unlabelled])).astype(np.int64)
     sides = []
     for texts in (toxic, unlabelled):
-        known = (place[features] for features in texts)  # one at a time: most are not chosen
-        sides.append((*_lists([values[values >= 0] for values in known]), len(texts)))
+        values, row = _lists(texts)
+        sides.append((np.searchsorted(chosen, values), row, len(texts)))
     w = np.zeros(len(chosen) + 1)
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
@@ -113,8 +100,9 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return ToxicityModel(weights, float(w[-1]))
 
 
-def _sample_features(docs: DataFrame, ids: DataFrame, most: int) -> list[np.ndarray]:
-    """Features of at most ``most`` of the listed documents, by hash order."""
+def _examples(docs: DataFrame, ids: DataFrame, most: int, toxic: bool) -> DataFrame:
+    """toxic and features of at most ``most`` of the listed documents, by hash
+    order."""
     chosen = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
     def features(batches):
@@ -123,28 +111,55 @@ def _sample_features(docs: DataFrame, ids: DataFrame, most: int) -> list[np.ndar
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))],
                                              names=["features"])
 
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
-            .select("text").mapInArrow(features, "features array<int>").toArrow())
-    return [np.asarray(f.values) for f in rows.column("features")]
+    return (docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
+            .select("text").mapInArrow(features, "features array<int>")
+            .select(F.lit(toxic).alias("toxic"), "features"))
+
+
+def telling_features(examples: DataFrame, toxic: int, unlabelled: int, most: int) -> DataFrame:
+    """The ``most`` features whose share differs most between ``toxic`` and
+    ``unlabelled`` examples, measured in standard errors."""
+    seen = examples.select("toxic", F.explode("features").alias("feature")).groupBy(
+        "feature").agg((F.count(F.when(F.col("toxic"), 1)) / toxic).alias("in_toxic"),
+                       (F.count(F.when(~F.col("toxic"), 1)) / unlabelled).alias("in_rest"))
+    error = F.sqrt((F.col("in_rest") * (1 - F.col("in_rest")) + 1 / unlabelled)
+                   * (1 / toxic + 1 / unlabelled))
+    order = F.abs(F.col("in_toxic") - F.col("in_rest")) / error
+    return seen.orderBy(order.desc(), "feature").limit(most).select("feature")
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000,
-                   most_unlabelled: int = 8000) -> ToxicityModel:
+                   most_unlabelled: int = 8000, features: int = 512) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic) marks toxic and
     from unlabelled ones.
 
     The prior is the share of toxic rows in ``labels``.  At most ``most_toxic``
     and ``most_unlabelled`` documents are read, chosen by a hash of doc_id.
+    Only the ``features`` that tell both kinds apart best get a weight, and
+    only they leave the executors, so long texts take no more room than others.
     Null labels and labels without a document are ignored; without any toxic
     example every text gets the prior.
     """
+    stages = Stages(docs.sparkSession, "toxicity")
     marked = labels.where("doc_id is not null and toxic is not null").select(
         F.col("doc_id").cast("long"), "toxic")
     toxic, count = marked.agg(F.sum((F.col("toxic") == 1).cast("long")), F.count("*")).first()
     prior = min(max(((toxic or 0) + 0.5) / (count + 1), 0.001), 0.5)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    return fit(_sample_features(texts, marked.where("toxic = 1").select("doc_id"), most_toxic),
-               _sample_features(texts, texts.select("doc_id"), most_unlabelled), prior)
+    examples = stages.save(
+        _examples(texts, marked.where("toxic = 1").select("doc_id"), most_toxic, True).unionByName(
+            _examples(texts, texts.select("doc_id"), most_unlabelled, False)), "examples")
+    found = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
+    if len(found) < 2:
+        return fit([], [], prior)
+    telling = telling_features(examples, found[True], found[False], features).collect()
+    rows = examples.select("toxic", F.array_intersect(
+        "features", F.lit([r.feature for r in telling]).cast("array<int>"))
+        .alias("features")).toArrow()
+    sides = {True: [], False: []}
+    for kind, values in zip(rows.column("toxic").to_pylist(), rows.column("features")):
+        sides[kind].append(np.asarray(values.values))
+    return fit(sides[True], sides[False], prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -3,7 +3,8 @@ from __future__ import annotations
 import numpy as np
 from made_texts import prose
 
-from exposure_analytics.llm.toxicity import fit, score_toxicity, train_toxicity
+from exposure_analytics.llm.toxicity import (
+    fit, score_toxicity, telling_features, train_toxicity)
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -50,3 +51,16 @@ def test_toxic_texts_among_the_unlabelled_do_not_count_as_clean():
     odds = model.bias + model.weights[1] + model.weights[2]
     assert odds > np.log(0.7 / 0.3)
     assert model.bias + model.weights[2] + model.weights[9] < 0
+
+
+def test_features_are_chosen_by_how_far_their_shares_differ(spark):
+    rng = np.random.default_rng(2)
+    sides = {kind: [np.flatnonzero(rng.random(30) < chance).tolist() for _ in range(count)]
+             for kind, count, chance in ((True, 40, np.linspace(0, 1, 30)), (False, 90, 0.5))}
+    examples = spark.createDataFrame([(k, f) for k, side in sides.items() for f in side],
+                                     "toxic boolean, features array<int>")
+    a, b = (np.mean([[f in has for f in range(30)] for has in sides[k]], axis=0)
+            for k in (True, False))
+    apart = np.abs(a - b) / np.sqrt((b * (1 - b) + 1 / 90) * (1 / 40 + 1 / 90))
+    found = [r.feature for r in telling_features(examples, 40, 90, 8).collect()]
+    assert sorted(found) == sorted(np.argsort(-apart, kind="stable")[:8].tolist())

@@ -127,6 +127,33 @@ def test_visitor_linked_to_two_accounts(spark):
     assert sorted(r.participant_id for r in touches.collect()) == ["a1", "a2"]
 
 
+def test_rows_of_a_visitor_shared_by_many_accounts_are_spread(spark):
+    accounts = [f"a{i}" for i in range(1000)]
+    crosswalk = spark.createDataFrame([("view", a, "kiosk") for a in accounts],
+                                      "kind string, account_id string, visitor_id string")
+    events = spark.createDataFrame(
+        [(i, "view", f"g{i}", "kiosk", None, True, ts("2020-06-05 03:00:00")) for i in range(3)]
+        + [(3, "view", "g0", "alone", None, True, ts("2020-06-05 03:00:00"))], EVENT_SCHEMA)
+    made = X.stitched_activity(events.coalesce(1), crosswalk).select(
+        "item_id", "participant_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.item_id, r.participant_id) for r in made) == sorted(
+        [(f"g{i}", a) for i in range(3) for a in accounts] + [("g0", "alone")])
+    tasks = [r.task for r in made]
+    assert max(tasks.count(t) for t in set(tasks)) <= 0.8 * len(made)
+
+
+def test_tasks_grow_with_the_stitched_rows(spark, monkeypatch):
+    monkeypatch.setattr(X, "ROWS_PER_TASK", 100)
+    crosswalk = spark.createDataFrame([("view", f"a{i}", "kiosk") for i in range(100)],
+                                      "kind string, account_id string, visitor_id string")
+    events = spark.createDataFrame(
+        [(i, "view", f"g{i}", "kiosk", None, True, ts("2020-06-05 03:00:00")) for i in range(20)],
+        EVENT_SCHEMA)
+    touches = X.first_touch(events, crosswalk)
+    assert touches.count() == 2000
+    assert touches.rdd.getNumPartitions() >= 20
+
+
 def test_tied_arms_both_kept(spark):
     rows = spark.createDataFrame([
         ("g1", "p", True, ts("2020-06-05 01:00:00"), None, 0, None),

@@ -22,6 +22,15 @@ def test_csv_round_trip_keeps_text(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_large_csv_export_is_split_into_files(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/csv"
+    df = spark.range(10).selectExpr("id", "'two\nlines' AS a").coalesce(1)
+    csv_io.csv_sink(df, path, rows_per_file=3)
+    back = csv_io.csv_scan(spark, path, df.schema)
+    assert len(back.inputFiles()) == 4
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_reader_estimates_within_bounds(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     got = {(r.item_id, r.event_date): (r.views, r.readers)

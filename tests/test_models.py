@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from exposure_analytics import jobs
 from exposure_analytics.models import checks as K
 from exposure_analytics.models import glm
 from exposure_analytics.models import multilevel as ML
 from exposure_analytics.models.design import Factor, ModelSpec, cells
+from exposure_analytics.study import Study
 
 
 def simulated(spark, items=40, per_item=120, sd_item=0.6, seed=7):
@@ -211,3 +213,17 @@ def test_suite_fits_in_parallel_equal_sequential_fits(spark, data):
     for a, b in zip(together, one_by_one):
         assert sorted(a.collect()) == sorted(b.collect())
     assert [p.first()["model"] for p in together] == ["fixed", "ri", "ni"]
+
+
+def test_waic_works_out_the_single_viewers_once(spark, monkeypatch):
+    class Fitting(Exception):
+        pass
+
+    def fit(frame, *_):
+        raise Fitting(frame.inputFiles())
+
+    monkeypatch.setattr(Study, "single_viewers", lambda self: spark.range(3))
+    monkeypatch.setattr(glm, "fit", fit)
+    with pytest.raises(Fitting) as stopped:
+        jobs.waic(spark, "unread")
+    assert any("single_viewers" in name for name in stopped.value.args[0])

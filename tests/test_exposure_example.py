@@ -154,6 +154,23 @@ def test_tasks_grow_with_the_stitched_rows(spark, monkeypatch):
     assert touches.rdd.getNumPartitions() >= 20
 
 
+def test_participants_rows_are_shuffled_once(spark, study):
+    tables = [study[k] for k in ("events", "eligible", "contributors", "versions")]
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = X.exposure_table(*tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    shuffles = [line for line in plan.splitlines()
+                if "Exchange hashpartitioning(" in line and "participant_id#" in line]
+    # the participants' rows, and the contributors they are compared with
+    assert len(shuffles) == 2
+
+
 def test_tied_arms_both_kept(spark):
     rows = spark.createDataFrame([
         ("g1", "p", True, ts("2020-06-05 01:00:00"), None, 0, None),

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from made_texts import words
 
-from exposure_analytics.llm.language_model import _token_blocks, score_texts, train_language_model
+from exposure_analytics.llm.language_model import (_mapped, _token_blocks, score_texts,
+                                                   train_language_model)
 
 END = object()
 
@@ -93,3 +94,12 @@ def test_without_training_text(spark):
     docs = spark.createDataFrame([("a b",), (None,)], "text string")
     found = score_texts(docs, train_language_model(docs.limit(0))).collect()
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in found)
+
+
+def test_a_range_is_opened_once_for_all_blocks(model, texts):
+    tokens, _ = next(_token_blocks(pa.array(texts)))
+    first = model.log10(tokens)
+    opened = _mapped.cache_info().misses
+    again = model.log10(tokens)
+    assert opened and _mapped.cache_info().misses == opened
+    assert all((a == b).all() for a, b in zip(first, again))
